@@ -64,3 +64,13 @@ def shared_dir(spark: SparkSession) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def materialize(df):
+    """Cut lineage with a reliable checkpoint in the shared folder.
+
+    Used before a small derived table is scanned several times (for example
+    by the exact-quantile passes), so its inputs are not recomputed per pass.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
