@@ -5,18 +5,21 @@ aggregation buffer, which cannot hold a continuous column of billions of rows.
 ``exact_quantiles`` instead finds each needed order statistic by bracket
 selection:
 
-1. one pass computes per (group, column) the count, min, max and an
-   approximate-percentile grid (rank error <= n / ACCURACY);
-2. each target rank gets a value bracket from the grid, a few grid steps
-   wide; a pass over the rows inside the old bracket counts the rows below
-   the new one (so the target's rank inside it is known exactly), verifies
-   that the target lies inside and sketches the new bracket again;
-3. once a bracket holds at most COLLECT_LIMIT rows, one pass sorts just those
-   rows per target on the executors and picks the target element.
-
-Every pass is a scan plus a partial aggregation keyed by target; only a few
-numbers per target reach the driver. Each refinement shrinks a bracket by
-roughly GRID / (2 * MARGIN + 1), so 10^12 rows need about four passes.
+1. one pass computes the count, min and max per (group, column);
+2. a (group, column) with at most COLLECT_LIMIT values is finished by one
+   pass that sorts just those values on an executor and picks the ranks;
+3. a larger one gets an approximate-percentile grid (rank error at most
+   n / ACCURACY, well inside one grid step); each wanted rank then gets a
+   value bracket a few grid steps wide. A pass over the rows inside the old
+   bracket counts the rows below the new one (so the rank inside it is known
+   exactly), checks that the rank falls inside and sketches the new bracket
+   again, until the bracket is small enough for step 2.
+
+Every pass is a scan plus a partial aggregation keyed by bracket; only a few
+numbers per bracket reach the driver. A refinement shrinks a bracket by
+about GRID / (2 * MARGIN + 1), so 10^12 rows need about four passes. Inputs
+that are expensive to recompute should be materialised first, since each
+pass reads the input again.
 
 Quantile p of n values uses linear interpolation at position p * (n - 1)
 (0-based), the usual "type 7" definition.
@@ -26,34 +29,31 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 GRID = 1000
 ACCURACY = 20 * GRID
 MARGIN = 2
-COLLECT_LIMIT = 100_000
+COLLECT_LIMIT = 200_000
 
-_GRID_POINTS = [i / GRID for i in range(GRID + 1)]
+_GRID_SQL = "array(" + ", ".join(str(i / GRID) for i in range(GRID + 1)) + ")"
 
 
 @dataclass
-class _Target:
-    tid: int
+class _Bracket:
     key: tuple            # (group values..., column name)
-    rank: int             # 1-based order statistic wanted
-    lo: float = None      # closed bracket known to hold the target
-    hi: float = None
-    below: int = 0        # rows of the column strictly below lo
-    size: int = 0         # rows inside [lo, hi]
-    grid: list = None     # sketch of the rows inside [lo, hi]
+    ranks: list           # 1-based order statistics wanted inside this bracket
+    lo: float             # closed value bracket known to hold every rank
+    hi: float
+    below: int            # rows of the column strictly below lo
+    size: int             # rows inside [lo, hi]
+    grid: list = None     # approximate percentiles of the rows inside [lo, hi]
     margin: int = MARGIN
-    value: float = None
-    done: bool = False
-    next_lo: float = None
-    next_hi: float = None
-    extra: dict = field(default_factory=dict)
+    values: dict = field(default_factory=dict)
 
 
 def long_values(df: DataFrame, columns, group_cols=()) -> DataFrame:
@@ -68,159 +68,158 @@ def _key_cols(group_cols):
     return list(group_cols) + ["column_name"]
 
 
-def _targets_frame(spark, targets, group_cols, schema_df, lo_attr, hi_attr, extra_cols=()):
-    """Small frame (tid, keys..., lo, hi[, next_lo, next_hi]) to join to the values."""
+def _brackets_frame(spark, values, brackets, group_cols, with_next=False):
+    """Small frame (bid, keys..., b_lo, b_hi, below, ranks[, n_lo, n_hi]) joined to the values."""
+    keys = _key_cols(group_cols)
+    fields = ([StructField("bid", LongType(), False)] + [values.schema[k] for k in keys]
+              + [StructField("b_lo", DoubleType()), StructField("b_hi", DoubleType()),
+                 StructField("below", LongType()), StructField("ranks", ArrayType(LongType()))])
+    if with_next:
+        fields += [StructField("n_lo", DoubleType()), StructField("n_hi", DoubleType())]
     rows = []
-    for t in targets:
-        row = {"tid": t.tid}
-        for name, value in zip(_key_cols(group_cols), t.key):
-            row[name] = value
-        row["b_lo"] = float(getattr(t, lo_attr))
-        row["b_hi"] = float(getattr(t, hi_attr))
-        for name in extra_cols:
-            row[name] = t.extra.get(name)
-        rows.append(Row(**row))
-    key_fields = [schema_df.schema[c] for c in _key_cols(group_cols)]
-    from pyspark.sql.types import DoubleType, LongType, StructField, StructType
-    fields = [StructField("tid", LongType(), False)] + key_fields + [
-        StructField("b_lo", DoubleType()), StructField("b_hi", DoubleType())]
-    for name in extra_cols:
-        fields.append(StructField(name, DoubleType() if name.startswith("n_") else LongType()))
+    for i, b in enumerate(brackets):
+        row = [i, *b.key, float(b.lo), float(b.hi), int(b.below), [int(r) for r in b.ranks]]
+        if with_next:
+            row += [float(b.next_lo), float(b.next_hi)]
+        rows.append(tuple(row))
     return spark.createDataFrame(rows, StructType(fields))
 
 
-def _join_targets(values: DataFrame, targets_df: DataFrame, group_cols) -> DataFrame:
-    cond = None
-    for name in _key_cols(group_cols):
-        c = values[name].eqNullSafe(targets_df[name])
-        cond = c if cond is None else cond & c
-    # The targets frame has one row per wanted order statistic: a few per
-    # (group, column), so broadcasting it is bounded by the number of groups.
-    joined = values.join(F.broadcast(targets_df), cond, "inner")
-    return joined.select("tid", values["x"], "b_lo", "b_hi", *[
-        c for c in targets_df.columns if c not in ("tid", "b_lo", "b_hi", *_key_cols(group_cols))])
-
-
-def _bracket_from_grid(t: _Target, rank_in: int, size: int, grid):
-    """Value bracket around rank ``rank_in`` (1-based) of ``size`` sketched rows."""
-    f = (rank_in - 0.5) / size
-    i_lo = max(0, int(math.floor(f * GRID)) - t.margin)
-    i_hi = min(GRID, int(math.ceil(f * GRID)) + t.margin)
-    return grid[i_lo], grid[i_hi]
+def _join(values, brackets_df, group_cols):
+    keys = _key_cols(group_cols)
+    cond = reduce(lambda a, b: a & b, [values[k].eqNullSafe(brackets_df[k]) for k in keys])
+    # One row per bracket: a few per (group, column), bounded by the group count.
+    joined = values.join(F.broadcast(brackets_df), cond, "inner")
+    extra = [c for c in brackets_df.columns if c not in keys]
+    return joined.select(values["x"], *[brackets_df[c] for c in extra])
 
 
 def exact_quantiles(df: DataFrame, columns, probs, group_cols=(),
                     collect_limit: int = COLLECT_LIMIT) -> dict:
     """Exact type-7 quantiles of ``columns`` (per group) at ``probs``.
 
-    Returns ``{(group values..., column): {"n": n, p: value, ...}}`` for every
-    (group, column) with at least one non-null value. Quantiles of columns
-    without values are absent (callers treat them as null).
+    Returns ``{(group values..., column): {"n": n, "min": .., "max": .., p: value}}``
+    for every (group, column) with at least one non-null value; columns
+    without values are absent (callers treat their quantiles as null).
     """
     spark = df.sparkSession
     group_cols = list(group_cols)
     values = long_values(df, columns, group_cols)
     keys = _key_cols(group_cols)
-
     stats = (values.groupBy(*keys)
-             .agg(F.count("x").alias("n"), F.min("x").alias("mn"), F.max("x").alias("mx"),
-                  F.expr(f"percentile_approx(x, array({', '.join(map(str, _GRID_POINTS))}), {ACCURACY})")
-                  .alias("grid"))
+             .agg(F.count("x").alias("n"), F.min("x").alias("mn"), F.max("x").alias("mx"))
              .collect())
-
-    result = {}
-    targets = []
+    result, brackets = {}, []
     for row in stats:
         key = tuple(row[k] for k in keys)
         n = row["n"]
-        entry = {"n": n, "min": row["mn"], "max": row["mx"]}
-        result[key] = entry
+        result[key] = {"n": n, "min": row["mn"], "max": row["mx"]}
         ranks = set()
         for p in probs:
             pos = p * (n - 1)
-            ranks.add(int(math.floor(pos)) + 1)
-            ranks.add(int(math.ceil(pos)) + 1)
-        for r in sorted(ranks):
-            t = _Target(tid=len(targets), key=key, rank=r, lo=row["mn"], hi=row["mx"],
-                        below=0, size=n, grid=list(row["grid"]))
-            targets.append(t)
-
-    _select(spark, values, targets, group_cols, collect_limit)
-
-    by_key = {}
-    for t in targets:
-        by_key.setdefault(t.key, {})[t.rank] = t.value
+            ranks.update((int(math.floor(pos)) + 1, int(math.ceil(pos)) + 1))
+        brackets.append(_Bracket(key=key, ranks=sorted(ranks), lo=row["mn"], hi=row["mx"], below=0, size=n))
+
+    found = _select(spark, values, brackets, group_cols, collect_limit)
     for key, entry in result.items():
         n = entry["n"]
         for p in probs:
             pos = p * (n - 1)
-            lo_r, hi_r = int(math.floor(pos)) + 1, int(math.ceil(pos)) + 1
-            v1, v2 = by_key[key][lo_r], by_key[key][hi_r]
+            v1 = found[(key, int(math.floor(pos)) + 1)]
+            v2 = found[(key, int(math.ceil(pos)) + 1)]
             frac = pos - math.floor(pos)
             entry[p] = v1 if frac == 0 or v1 == v2 else v1 + frac * (v2 - v1)
     return result
 
 
-def _select(spark, values, targets, group_cols, collect_limit):
-    """Drive every target to its exact value (mutates ``targets``)."""
-    for t in targets:
-        _settle(t)
+def _select(spark, values, brackets, group_cols, collect_limit):
+    found = {}
+    pending = []
+    for b in brackets:
+        if b.lo == b.hi:
+            found.update({(b.key, r): b.lo for r in b.ranks})
+        else:
+            pending.append(b)
+    large = [b for b in pending if b.size > collect_limit]
+    if large:
+        _sketch_pass(spark, values, large, group_cols)
     for _ in range(64):
-        open_targets = [t for t in targets if not t.done]
-        if not open_targets:
-            return
-        small = [t for t in open_targets if t.size <= collect_limit]
-        large = [t for t in open_targets if t.size > collect_limit]
+        small = [b for b in pending if b.size <= collect_limit]
+        large = [b for b in pending if b.size > collect_limit]
         if small:
-            _collect_pass(spark, values, small, group_cols)
-        if large:
-            _refine_pass(spark, values, large, group_cols)
+            found.update(_collect_pass(spark, values, small, group_cols))
+        if not large:
+            return found
+        pending = _refine_pass(spark, values, large, group_cols, found)
     raise RuntimeError("exact quantile selection did not converge")
 
 
-def _settle(t: _Target):
-    if t.lo == t.hi:
-        t.value, t.done = t.lo, True
+def _sketch_pass(spark, values, brackets, group_cols):
+    bdf = _brackets_frame(spark, values, brackets, group_cols)
+    rows = (_join(values, bdf, group_cols).groupBy("bid")
+            .agg(F.expr(f"percentile_approx(x, {_GRID_SQL}, {ACCURACY})").alias("grid")).collect())
+    grids = {r["bid"]: list(r["grid"]) for r in rows}
+    for i, b in enumerate(brackets):
+        b.grid = grids[i]
 
 
-def _collect_pass(spark, values, targets, group_cols):
-    for t in targets:
-        t.extra["r_in"] = t.rank - t.below
-    tdf = _targets_frame(spark, targets, group_cols, values, "lo", "hi", extra_cols=("r_in",))
-    joined = _join_targets(values, tdf, group_cols)
-    rows = (joined.where((F.col("x") >= F.col("b_lo")) & (F.col("x") <= F.col("b_hi")))
-            .groupBy("tid")
-            .agg(F.element_at(F.sort_array(F.collect_list("x")), F.first("r_in").cast("int"))
+def _collect_pass(spark, values, brackets, group_cols):
+    """Sort the rows of each small bracket on an executor and pick its ranks."""
+    bdf = _brackets_frame(spark, values, brackets, group_cols)
+    joined = _join(values, bdf, group_cols).where((F.col("x") >= F.col("b_lo")) & (F.col("x") <= F.col("b_hi")))
+    sorted_x = F.sort_array(F.collect_list("x"))
+    below = F.first("below")
+    rows = (joined.groupBy("bid")
+            .agg(F.transform(F.first("ranks"), lambda r: F.element_at(sorted_x, (r - below).cast("int")))
                  .alias("v"))
             .collect())
-    found = {r["tid"]: r["v"] for r in rows}
-    for t in targets:
-        t.value, t.done = found[t.tid], True
-
-
-def _refine_pass(spark, values, targets, group_cols):
-    for t in targets:
-        t.next_lo, t.next_hi = _bracket_from_grid(t, t.rank - t.below, t.size, t.grid)
-        t.extra["n_lo"], t.extra["n_hi"] = t.next_lo, t.next_hi
-    tdf = _targets_frame(spark, targets, group_cols, values, "lo", "hi", extra_cols=("n_lo", "n_hi"))
-    joined = _join_targets(values, tdf, group_cols)
+    got = {r["bid"]: r["v"] for r in rows}
+    out = {}
+    for i, b in enumerate(brackets):
+        for r, v in zip(b.ranks, got[i]):
+            out[(b.key, r)] = v
+    return out
+
+
+def _next_bracket(b: _Bracket, rank: int):
+    f = (rank - b.below - 0.5) / b.size
+    i_lo = max(0, int(math.floor(f * GRID)) - b.margin)
+    i_hi = min(GRID, int(math.ceil(f * GRID)) + b.margin)
+    return b.grid[i_lo], b.grid[i_hi]
+
+
+def _refine_pass(spark, values, brackets, group_cols, found):
+    """Narrow every large bracket around each of its ranks (one pass for all of them)."""
+    parts = []
+    for b in brackets:
+        for r in b.ranks:
+            nb = _Bracket(key=b.key, ranks=[r], lo=b.lo, hi=b.hi, below=b.below, size=b.size,
+                          grid=b.grid, margin=b.margin)
+            nb.next_lo, nb.next_hi = _next_bracket(b, r)
+            parts.append(nb)
+    bdf = _brackets_frame(spark, values, parts, group_cols, with_next=True)
     inside_new = (F.col("x") >= F.col("n_lo")) & (F.col("x") <= F.col("n_hi"))
-    rows = (joined.where((F.col("x") >= F.col("b_lo")) & (F.col("x") <= F.col("b_hi")))
-            .groupBy("tid")
+    rows = (_join(values, bdf, group_cols)
+            .where((F.col("x") >= F.col("b_lo")) & (F.col("x") <= F.col("b_hi")))
+            .groupBy("bid")
             .agg(F.sum(F.when(F.col("x") < F.col("n_lo"), 1).otherwise(0)).alias("skipped"),
                  F.sum(F.when(inside_new, 1).otherwise(0)).alias("size"),
-                 F.expr(f"percentile_approx(CASE WHEN x >= n_lo AND x <= n_hi THEN x END, "
-                        f"array({', '.join(map(str, _GRID_POINTS))}), {ACCURACY})").alias("grid"))
+                 F.expr(f"percentile_approx(CASE WHEN x >= n_lo AND x <= n_hi THEN x END, {_GRID_SQL}, "
+                        f"{ACCURACY})").alias("grid"))
             .collect())
-    found = {r["tid"]: r for r in rows}
-    for t in targets:
-        r = found[t.tid]
-        below = t.below + r["skipped"]
-        size = r["size"]
-        if below < t.rank <= below + size:
-            t.lo, t.hi, t.below, t.size, t.grid = t.next_lo, t.next_hi, below, size, list(r["grid"])
-            t.margin = MARGIN
-            _settle(t)
+    got = {r["bid"]: r for r in rows}
+    pending = []
+    for i, b in enumerate(parts):
+        r = got[i]
+        below, size, rank = b.below + r["skipped"], r["size"], b.ranks[0]
+        if below < rank <= below + size:
+            if b.next_lo == b.next_hi:
+                found[(b.key, rank)] = b.next_lo
+                continue
+            pending.append(_Bracket(key=b.key, ranks=[rank], lo=b.next_lo, hi=b.next_hi, below=below,
+                                    size=size, grid=list(r["grid"])))
         else:
             # The sketch bound was not met (it should not happen): widen and retry.
-            t.margin *= 4
+            b.margin *= 4
+            pending.append(b)
+    return pending

@@ -1,10 +1,11 @@
-"""Global ranks and top-k without funnelling a whole table through one task.
-
-A window with an ORDER BY but no PARTITION BY sorts the whole input in a
-single task. ``rank_by`` instead pre-aggregates the distinct sort keys with
-their row counts, range-partitions those keys, computes per-partition totals
-(one row per partition), turns them into offsets and adds a running count
-inside each partition. The result is joined back to the rows on the keys.
+"""Global ranks, running sums and top-k without funnelling a table through one task.
+
+A window with an ORDER BY but no PARTITION BY sorts its whole input in a
+single task. ``cumulative_sums`` instead range-partitions the rows on the
+order keys, computes per-partition totals (one row per partition), turns
+them into offsets with a window over those few rows, and adds a running sum
+inside each partition. ``rank_by`` applies it to the distinct sort keys with
+their row counts and joins the ranks back to the rows.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from cargolens.session import shuffle_partitions
 
 
-def _order_exprs(order):
+def order_exprs(order):
     """``order`` is a list of (column name, descending) pairs; nulls always last."""
     exprs = []
     for name, desc in order:
@@ -26,29 +27,41 @@ def _order_exprs(order):
     return exprs
 
 
+def cumulative_sums(df: DataFrame, order, sum_cols, index_col: str = "__index") -> DataFrame:
+    """Add inclusive running sums ``cum_<c>`` of ``sum_cols`` and a 1-based position in ``order``.
+
+    Rows with equal order keys get consecutive positions in an unspecified
+    order among themselves.
+    """
+    parts = max(1, shuffle_partitions(df.sparkSession))
+    exprs = order_exprs(order)
+    ranged = df.repartitionByRange(parts, *exprs).withColumn("__pid", F.spark_partition_id())
+    totals = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__t_n"),
+                                         *[F.sum(F.col(f"`{c}`")).alias(f"__t_{c}") for c in sum_cols])
+    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition: this window is bounded by the partition count.
+    offsets = totals.select("__pid", F.coalesce(F.sum("__t_n").over(before), F.lit(0)).alias("__o_n"),
+                            *[F.coalesce(F.sum(f"__t_{c}").over(before), F.lit(0)).alias(f"__o_{c}")
+                              for c in sum_cols])
+    within = Window.partitionBy("__pid").orderBy(*exprs)
+    running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = ranged.join(F.broadcast(offsets), "__pid")
+    out = out.withColumn(index_col, (F.col("__o_n") + F.row_number().over(within)).cast("bigint"))
+    for c in sum_cols:
+        out = out.withColumn(f"cum_{c}", F.col(f"__o_{c}") + F.sum(F.col(f"`{c}`")).over(running))
+    return out.drop("__pid", "__o_n", *[f"__o_{c}" for c in sum_cols])
+
+
 def rank_by(df: DataFrame, order, rank_col: str = "rank") -> DataFrame:
     """Add ``rank_col`` = 1 + number of rows strictly before the row in ``order``.
 
-    Equal keys share a rank (SQL ``RANK``). ``order`` is a list of
-    (column, descending) pairs with nulls last in every direction.
+    Equal keys share a rank (SQL ``RANK``); nulls sort last in every direction.
     """
     names = [n for n, _ in order]
     keys = df.groupBy(*[F.col(f"`{n}`") for n in names]).agg(F.count(F.lit(1)).alias("__n"))
-    parts = max(1, shuffle_partitions(df.sparkSession))
-    ranged = (keys.repartitionByRange(parts, *_order_exprs(order))
-              .withColumn("__pid", F.spark_partition_id()))
-    totals = ranged.groupBy("__pid").agg(F.sum("__n").alias("__tot"))
-    # One row per partition: a single-task window over it is bounded by the
-    # partition count, not by the data.
-    offsets = totals.withColumn(
-        "__off", F.coalesce(F.sum("__tot").over(
-            Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    within = Window.partitionBy("__pid").orderBy(*_order_exprs(order)).rowsBetween(
-        Window.unboundedPreceding, -1)
-    ranked = (ranged.join(F.broadcast(offsets.select("__pid", "__off")), "__pid")
-              .withColumn(rank_col, (F.col("__off") + F.coalesce(F.sum("__n").over(within), F.lit(0)) + 1)
-                          .cast("bigint"))
-              .select(*[F.col(f"`{n}`").alias(f"__k{i}") for i, n in enumerate(names)], rank_col))
+    ranked = cumulative_sums(keys, order, ["__n"], "__pos")
+    ranked = ranked.select(*[F.col(f"`{n}`").alias(f"__k{i}") for i, n in enumerate(names)],
+                           (F.col("cum___n") - F.col("__n") + 1).cast("bigint").alias(rank_col))
     cond = reduce(lambda a, b: a & b,
                   [df[f"`{n}`"].eqNullSafe(ranked[f"__k{i}"]) for i, n in enumerate(names)])
     return df.join(ranked, cond, "left").drop(*[f"__k{i}" for i in range(len(names))])
@@ -60,7 +73,7 @@ def top_k(df: DataFrame, order, k: int, rank_col: str = "rank") -> DataFrame:
     ``orderBy().limit()`` plans a distributed take-ordered; the rank is then
     numbered over at most ``k`` rows.
     """
-    exprs = _order_exprs(order)
+    exprs = order_exprs(order)
     top = df.orderBy(*exprs).limit(k)
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*exprs)).cast("int"))
 
