@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cargolens.functions.exprs import col, round_half_up, rows
+from cargolens.functions.exprs import col, rows
 
 
 
@@ -94,13 +94,21 @@ def daily_cost_for_days(cp: DataFrame, ci: DataFrame, cs: DataFrame, days) -> Da
     if not days:
         return cp.select("Warehouse_ID", F.lit(None).cast("date").alias("cost_date"),
                          F.lit(None).cast("decimal(18,2)").alias("total_logistics_cost")).limit(0)
+    # Money is summed in decimal so the cent rounding does not depend on the
+    # order in which partial sums are combined.
     day_lits = [F.lit(d).cast("date") for d in days]
     ships = (cs.where(col("Dispatch_Date").isin(*day_lits) & col("Warehouse_ID").isNotNull())
              .groupBy("Warehouse_ID", F.col("Dispatch_Date").alias("cost_date"))
-             .agg(F.coalesce(F.sum("Shipment_Cost"), F.lit(0.0)).alias("__ship")))
-    carrying = carrying_per_warehouse(ci).select("Warehouse_ID", F.col("carrying_cost").alias("__carry"))
-    grid = cp.select("Warehouse_ID", "Operational_Cost_Per_Day", F.explode(F.array(*day_lits)).alias("cost_date"))
+             .agg(F.sum(_money(col("Shipment_Cost"))).alias("__ship")))
+    carrying = (ci.where(col("Warehouse_ID").isNotNull()).groupBy("Warehouse_ID")
+                .agg(F.sum(_money(col("Stock_On_Hand")) * _money(col("Carrying_Cost_Per_Unit"))).alias("__carry")))
+    grid = cp.select("Warehouse_ID", _money(col("Operational_Cost_Per_Day")).alias("__op"),
+                     F.explode(F.array(*day_lits)).alias("cost_date"))
     j = grid.join(carrying, "Warehouse_ID", "left").join(ships, ["Warehouse_ID", "cost_date"], "left")
-    total = (F.col("Operational_Cost_Per_Day") + F.coalesce(F.col("__carry"), F.lit(0.0))
-             + F.coalesce(F.col("__ship"), F.lit(0.0)))
-    return j.select("Warehouse_ID", "cost_date", round_half_up(total).alias("total_logistics_cost"))
+    zero = F.lit(0).cast("decimal(38,12)")
+    total = F.col("__op") + F.coalesce(F.col("__carry"), zero) + F.coalesce(F.col("__ship"), zero)
+    return j.select("Warehouse_ID", "cost_date", F.round(total, 2).cast("decimal(18,2)").alias("total_logistics_cost"))
+
+
+def _money(c):
+    return c.cast("decimal(20,6)")

@@ -46,7 +46,9 @@ def fingerprint(spark: SparkSession, data_dir: str, tables) -> str:
 class Workspace:
     """Folder of materialised tables derived from one data folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, tables=("plants", "shipments", "stock_levels")):
+    def __init__(self, spark: SparkSession, data_dir: str,
+                 tables=("plants", "shipments", "stock_levels", "shipment_feed", "stock_changes",
+                         "cost_run_requests")):
         self.spark = spark
         self.data_dir = data_dir
         self.root = f"{shared_dir(spark)}/cargolens/{fingerprint(spark, data_dir, tables)}"
