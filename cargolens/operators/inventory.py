@@ -203,19 +203,44 @@ def inventory_risk(ci: DataFrame, warehouse: str) -> DataFrame:
             .where((F.col("total_stockout_days") > 0) | (F.col("avg_stock_on_hand") < F.col("avg_reorder_level"))))
 
 
+def category_column_names(categories) -> list:
+    """Output column names for category values, unique without regard to letter case.
+
+    Spark resolves column names case-insensitively, so values such as 'Toys'
+    and 'TOYS' cannot both be column names. The first value (in the given
+    order) keeps its text; a later one that clashes gets '_2', '_3', ...
+    """
+    seen = set()
+    names = []
+    for value in categories:
+        base = "null" if value is None else str(value)
+        name, k = base, 1
+        while name.lower() in seen or name.lower() in ("warehouse_id", "matrix"):
+            k += 1
+            name = f"{base}_{k}"
+        seen.add(name.lower())
+        names.append(name)
+    return names
+
+
 def category_pivots(ci: DataFrame, cp: DataFrame) -> DataFrame:
     """Warehouse x category matrices of mean unit carrying cost and of mean turnover.
 
-    Long per-pair aggregates are pivoted on the category values, listed
-    explicitly so the pivot needs no extra pass to discover them. Rows carry
-    ``matrix`` = 'avg_carrying_cost' or 'avg_turnover'.
+    One row per (matrix, warehouse), one column per category value; rows
+    carry ``matrix`` = 'avg_carrying_cost' or 'avg_turnover'. The category
+    values (a small domain) are read once to fix the column layout; each
+    matrix is then one conditional aggregation per warehouse, so no group
+    ever holds more than one value per category.
     """
     keyed = _keyed_pairs(ci)
     categories = sorted(r[0] for r in keyed.select("Category").distinct().collect())
+    names = category_column_names(categories)
     cost = keyed.groupBy(*PAIR).agg(F.avg("Carrying_Cost_Per_Unit").alias("value"))
     turnover = turnover_by_category(ci, cp).withColumnRenamed("avg_turnover", "value")
     parts = []
-    for name, long in (("avg_carrying_cost", cost), ("avg_turnover", turnover)):
-        wide = long.groupBy("Warehouse_ID").pivot("Category", categories).agg(F.first("value"))
-        parts.append(wide.select(F.lit(name).alias("matrix"), *wide.columns))
-    return parts[0].unionByName(parts[1], allowMissingColumns=True)
+    for matrix, long in (("avg_carrying_cost", cost), ("avg_turnover", turnover)):
+        cells = [F.max(F.when(F.col("Category") == F.lit(c), F.col("value"))).alias(n)
+                 for c, n in zip(categories, names)]
+        parts.append(long.groupBy("Warehouse_ID").agg(*cells)
+                     .select(F.lit(matrix).alias("matrix"), "Warehouse_ID", *names))
+    return parts[0].unionByName(parts[1])
