@@ -2,7 +2,8 @@
 
 A window with an ORDER BY but no PARTITION BY sorts its whole input in a
 single task. ``cumulative_sums`` instead range-partitions the rows on the
-order keys, computes per-partition totals (one row per partition), turns
+order keys (written once to the shared folder, so every later pass sees the
+same partitions), computes per-partition totals (one row per partition), turns
 them into offsets with a window over those few rows, and adds a running sum
 inside each partition. ``rank_by`` applies it to the distinct sort keys with
 their row counts and joins the ranks back to the rows.
@@ -15,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cargolens.session import shuffle_partitions
+from cargolens.session import materialize, shuffle_partitions
 
 
 def order_exprs(order):
@@ -35,7 +36,10 @@ def cumulative_sums(df: DataFrame, order, sum_cols, index_col: str = "__index")
     """
     parts = max(1, shuffle_partitions(df.sparkSession))
     exprs = order_exprs(order)
-    ranged = df.repartitionByRange(parts, *exprs).withColumn("__pid", F.spark_partition_id())
+    # Written once: the totals and the rows must see the same range bounds.
+    # Left as two plan branches, column pruning gives each its own range
+    # exchange, and each samples its own bounds.
+    ranged = materialize(df.repartitionByRange(parts, *exprs).withColumn("__pid", F.spark_partition_id()))
     totals = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__t_n"),
                                          *[F.sum(F.col(f"`{c}`")).alias(f"__t_{c}") for c in sum_cols])
     before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)

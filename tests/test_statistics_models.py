@@ -109,13 +109,39 @@ def test_knn_is_exact_against_brute_force(spark):
     train = spark.createDataFrame(pd.DataFrame({"a": tr[:, 0], "b": tr[:, 1], "c": tr[:, 2], "y": yv}))
     queries = spark.createDataFrame(pd.DataFrame({"a": te[:, 0], "b": te[:, 1], "c": te[:, 2],
                                                   "__qid": np.arange(60)}))
-    nb = M.knn_neighbours(train.repartition(5), queries, ["a", "b", "c"], "y", k=5, batch_rows=25)
+    nb = M.knn_neighbours(train.repartition(5), queries, ["a", "b", "c"], "y", k=5, cell_rows=25, query_rows=7)
     got = nb.groupBy("__qid").agg(F.avg("__val").alias("p")).toPandas().set_index("__qid").p
     for q in range(60):
         d = ((tr - te[q]) ** 2).sum(1)
         assert got[q] == pytest.approx(yv[np.argsort(d)[:5]].mean())
 
 
+def test_knn_handles_repeated_rows_ties_and_missing_features(spark):
+    rng = np.random.default_rng(5)
+    # A third of the training rows are copies of one row (a hot cell), values
+    # on a coarse grid give many tied distances, and a few rows miss a feature.
+    clusters = rng.normal(size=(4, 2)) * 5
+    tr = np.vstack([clusters[rng.integers(0, 4, 200)] + rng.integers(-2, 3, size=(200, 2)),
+                    np.tile([[1.0, 1.0]], (100, 1))])
+    yv = rng.integers(0, 2, size=len(tr)).astype(float)
+    te = np.vstack([rng.normal(size=(40, 2)) * 5, np.tile([[1.0, 1.0]], (5, 1)), [[1.0, 2.0], [40.0, -40.0]]])
+    a = tr[:, 0].copy()
+    a[:3] = np.nan
+    train = spark.createDataFrame(pd.DataFrame({"a": a, "b": tr[:, 1], "y": yv}))
+    queries = spark.createDataFrame(pd.DataFrame({"a": te[:, 0], "b": te[:, 1], "__qid": np.arange(len(te))}))
+    nb = M.knn_neighbours(train.repartition(3), queries, ["a", "b"], "y", k=5, cell_rows=16, query_rows=4)
+    got = nb.toPandas()
+    keep = ~np.isnan(a)
+    x, v = tr[keep], yv[keep]
+    assert sorted(got.groupby("__qid").size().unique()) == [5]
+    for q in range(len(te)):
+        d = ((x - te[q]) ** 2).sum(1)
+        best = np.lexsort((v, d))[:5]
+        mine = got[got.__qid == q].sort_values(["__dist", "__val"])
+        assert mine.__dist.to_numpy() == pytest.approx(d[best])
+        assert mine.__val.tolist() == v[best].tolist()
+
+
 def test_roc_and_auc_count_ties_half(spark):
     labels = [1, 0, 1, 0, 1, 0, 0, 1]
     scores = [0.9, 0.9, 0.7, 0.5, 0.5, 0.2, 0.1, 0.8]
@@ -146,3 +172,16 @@ def test_stratified_split_keeps_label_shares(spark):
     counts = {r.label: r["count"] for r in test.groupBy("label").count().collect()}
     assert counts == {1: 50, 0: 150}
     assert train.count() == 800 and train.join(test, "id").count() == 0
+
+
+def test_classification_split_is_an_exact_partition_of_the_labelled_rows(spark, test_data_dir):
+    from cargolens.plans import analysis_jobs as A
+
+    base = A.ml_base(spark, f"{test_data_dir}/sf0.01")
+    sizes = {r.label: r["count"] for r in base.where(F.col("Delivery_Accuracy_Flag").isin(0, 1))
+             .groupBy(F.col("Delivery_Accuracy_Flag").alias("label")).count().collect()}
+    train, test, _, _ = M.classification_frames(base)
+    got_test = {r.label: r["count"] for r in test.groupBy("label").count().collect()}
+    got_train = {r.label: r["count"] for r in train.groupBy("label").count().collect()}
+    assert got_test == {k: int(math.floor(0.2 * n + 0.5)) for k, n in sizes.items()}
+    assert {k: got_train[k] + got_test[k] for k in sizes} == sizes
