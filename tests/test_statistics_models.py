@@ -185,3 +185,25 @@ def test_classification_split_is_an_exact_partition_of_the_labelled_rows(spark,
     got_train = {r.label: r["count"] for r in train.groupBy("label").count().collect()}
     assert got_test == {k: int(math.floor(0.2 * n + 0.5)) for k, n in sizes.items()}
     assert {k: got_train[k] + got_test[k] for k in sizes} == sizes
+
+
+def test_knn_with_many_features_matches_brute_force(spark):
+    rng = np.random.default_rng(9)
+    # 20 features: 0/1 columns (as one-hot levels give) beside a few rounded
+    # numbers, so exact ties are common; 50 copies of one row form a hot cell.
+    n, d = 600, 20
+    tr = np.hstack([rng.integers(0, 2, size=(n, 16)).astype(float), np.round(rng.normal(size=(n, 4)), 1)])
+    tr[:50] = tr[50]
+    yv = rng.integers(0, 2, size=n).astype(float)
+    te = np.vstack([np.hstack([rng.integers(0, 2, size=(30, 16)).astype(float),
+                               np.round(rng.normal(size=(30, 4)), 1)]), tr[50:53]])
+    names = [f"c{j}" for j in range(d)]
+    train = spark.createDataFrame(pd.DataFrame(dict(zip(names, tr.T), y=yv)))
+    queries = spark.createDataFrame(pd.DataFrame(dict(zip(names, te.T), __qid=np.arange(len(te)))))
+    got = M.knn_neighbours(train.repartition(4), queries, names, "y", k=5, cell_rows=64, query_rows=8).toPandas()
+    for q in range(len(te)):
+        dist = ((tr - te[q]) ** 2).sum(1)
+        best = np.lexsort((yv, dist))[:5]
+        mine = got[got.__qid == q].sort_values(["__dist", "__val"])
+        assert mine.__dist.to_numpy() == pytest.approx(dist[best])
+        assert mine.__val.tolist() == yv[best].tolist()
