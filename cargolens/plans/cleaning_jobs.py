@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargolens.operators import cleaning as C
+from cargolens.functions.quantiles import long_values
 from cargolens.operators import profiling as P
 from cargolens.plans.workspace import workspace
+from cargolens.session import materialize
 from cargolens.sources.schemas import PLANT_CAPPED, SHIPMENT_CAPPED, STOCK_CAPPED
 from cargolens.sources.tables import read_plants, read_shipments, read_stock_levels
 
@@ -144,23 +146,29 @@ def approx_iqr_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     ])
 
 
-def _stage_box(df, table_name, columns, stage):
-    box = P.box_statistics(df, columns)
-    return box.select(F.lit(table_name).alias("table_name"), "column_name", F.lit(stage).alias("stage"),
-                      "n", "min", "q1", "median", "q3", "max", "lower_whisker", "upper_whisker",
-                      "outlier_count")
+def _stage_values(df, table_name, columns, stage):
+    return long_values(df, columns).select(F.lit(table_name).alias("table_name"),
+                                           F.col("column_name").alias("__column"), F.lit(stage).alias("stage"), "x")
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Box-plot data of each capped column before and after capping."""
-    return reduce(DataFrame.unionByName, [
-        _stage_box(shipments_before_capping(spark, data_dir), "shipments", SHIPMENT_CAPPED, "before"),
-        _stage_box(clean_shipments(spark, data_dir), "shipments", SHIPMENT_CAPPED, "after"),
-        _stage_box(stock_before_capping(spark, data_dir), "stock_levels", STOCK_CAPPED, "before"),
-        _stage_box(clean_stock_levels(spark, data_dir), "stock_levels", STOCK_CAPPED, "after"),
-        _stage_box(plants_before_capping(spark, data_dir), "plants", PLANT_CAPPED, "before"),
-        _stage_box(clean_plants(spark, data_dir), "plants", PLANT_CAPPED, "after"),
-    ])
+    """Box-plot data of each capped column before and after capping.
+
+    The six (table, stage) inputs are stacked into one long table of values,
+    written once, so a single grouped exact-quantile run serves all of them
+    instead of one run (and one re-read of each input per pass) per input.
+    """
+    values = materialize(reduce(DataFrame.unionByName, [
+        _stage_values(shipments_before_capping(spark, data_dir), "shipments", SHIPMENT_CAPPED, "before"),
+        _stage_values(clean_shipments(spark, data_dir), "shipments", SHIPMENT_CAPPED, "after"),
+        _stage_values(stock_before_capping(spark, data_dir), "stock_levels", STOCK_CAPPED, "before"),
+        _stage_values(clean_stock_levels(spark, data_dir), "stock_levels", STOCK_CAPPED, "after"),
+        _stage_values(plants_before_capping(spark, data_dir), "plants", PLANT_CAPPED, "before"),
+        _stage_values(clean_plants(spark, data_dir), "plants", PLANT_CAPPED, "after"),
+    ]))
+    box = P.box_statistics(values, ["x"], ["table_name", "__column", "stage"])
+    return box.select("table_name", F.col("__column").alias("column_name"), "stage",
+                      "n", "min", "q1", "median", "q3", "max", "lower_whisker", "upper_whisker", "outlier_count")
 
 
 def grouped_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
