@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cargolens.llm.tables import written
+
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Word beginnings of these lengths catch inflected forms that training didn't see.
 STEMS = (4, 5, 6)
@@ -103,8 +105,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, m
     draw = F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(1 << 20)) / float(1 << 20)
     share = F.when(F.col("toxic") == 1, max_rows / 2 / held[1]).otherwise(max_rows / 2 / held[0])
     sample = F.broadcast(labels.where(draw < share).limit(max_rows))  # bounded by max_rows
-    rows = docs.select("doc_id", "text").join(sample, "doc_id").select(
-        "doc_id", "toxic", text_features("text").alias("features")).checkpoint()
+    rows = written(docs.select("doc_id", "text").join(sample, "doc_id").select(
+        "doc_id", "toxic", text_features("text").alias("features")), "toxicity")
 
     counts = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     if len(counts) < 2:
