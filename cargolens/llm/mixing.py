@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cargolens.llm.tables import ROW_KEY, row_key, written
 
 WORD = r"[^\x20\x09-\x0D]+"
-ROWS_PER_BUCKET = 50_000
+ROWS_PER_BUCKET = 5_000
 
 
 def word_count(text: Column) -> Column:
