@@ -88,8 +88,7 @@ def _brackets_frame(spark, values, brackets, group_cols, with_next=False):
 def _join(values, brackets_df, group_cols):
     keys = _key_cols(group_cols)
     cond = reduce(lambda a, b: a & b, [values[k].eqNullSafe(brackets_df[k]) for k in keys])
-    # One row per bracket: a few per (group, column), bounded by the group count.
-    joined = values.join(F.broadcast(brackets_df), cond, "inner")
+    joined = values.join(brackets_df, cond, "inner")
     extra = [c for c in brackets_df.columns if c not in keys]
     return joined.select(values["x"], *[brackets_df[c] for c in extra])
 
@@ -198,26 +197,31 @@ def _refine_pass(spark, values, brackets, group_cols, found):
             nb.next_lo, nb.next_hi = _next_bracket(b, r)
             parts.append(nb)
     bdf = _brackets_frame(spark, values, parts, group_cols, with_next=True)
-    inside_new = (F.col("x") >= F.col("n_lo")) & (F.col("x") <= F.col("n_hi"))
     rows = (_join(values, bdf, group_cols)
             .where((F.col("x") >= F.col("b_lo")) & (F.col("x") <= F.col("b_hi")))
             .groupBy("bid")
-            .agg(F.sum(F.when(F.col("x") < F.col("n_lo"), 1).otherwise(0)).alias("skipped"),
-                 F.sum(F.when(inside_new, 1).otherwise(0)).alias("size"),
-                 F.expr(f"percentile_approx(CASE WHEN x >= n_lo AND x <= n_hi THEN x END, {_GRID_SQL}, "
+            .agg(F.count_if(F.col("x") < F.col("n_lo")).alias("skipped"),
+                 F.count_if(F.col("x") == F.col("n_lo")).alias("at_lo"),
+                 F.count_if((F.col("x") > F.col("n_lo")) & (F.col("x") < F.col("n_hi"))).alias("size"),
+                 F.count_if((F.col("x") == F.col("n_hi")) & (F.col("n_hi") > F.col("n_lo"))).alias("at_hi"),
+                 F.expr(f"percentile_approx(CASE WHEN x > n_lo AND x < n_hi THEN x END, {_GRID_SQL}, "
                         f"{ACCURACY})").alias("grid"))
             .collect())
     got = {r["bid"]: r for r in rows}
     pending = []
     for i, b in enumerate(parts):
         r = got[i]
-        below, size, rank = b.below + r["skipped"], r["size"], b.ranks[0]
-        if below < rank <= below + size:
-            if b.next_lo == b.next_hi:
-                found[(b.key, rank)] = b.next_lo
-                continue
-            pending.append(_Bracket(key=b.key, ranks=[rank], lo=b.next_lo, hi=b.next_hi, below=below,
-                                    size=size, grid=list(r["grid"])))
+        rank, below = b.ranks[0], b.below + r["skipped"]
+        inside = below + r["at_lo"]
+        if below < rank <= inside:
+            found[(b.key, rank)] = b.next_lo
+        elif inside < rank <= inside + r["size"]:
+            # Values repeated at the ends are settled, so every pass leaves a smaller bracket.
+            pending.append(_Bracket(key=b.key, ranks=[rank], lo=math.nextafter(b.next_lo, math.inf),
+                                    hi=math.nextafter(b.next_hi, -math.inf), below=inside, size=r["size"],
+                                    grid=list(r["grid"])))
+        elif inside + r["size"] < rank <= inside + r["size"] + r["at_hi"]:
+            found[(b.key, rank)] = b.next_hi
         else:
             # The sketch bound was not met (it should not happen): widen and retry.
             b.margin *= 4

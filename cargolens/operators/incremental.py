@@ -6,7 +6,7 @@ a full table, on one micro-batch of a stream, or inside ``foreachBatch``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargolens.functions.exprs import col, round_half_up, rows
@@ -76,6 +76,44 @@ def current_inventory(latest: DataFrame) -> DataFrame:
     return recompute_reorder_flag(cur)
 
 
+def monthly_stockout_trend(changes: DataFrame, service: DataFrame) -> DataFrame:
+    """Inventory at each month's end beside the month's service rates, per warehouse.
+
+    ``service`` has one row per warehouse and month with shipments (``monthly_trend``). A record counts for
+    a month if it was inserted by then, with the values of its latest change so far. Records aren't repeated for
+    every month: each state enters the running totals of its warehouse in the month it begins
+    and leaves them in the month of the record's next change.
+    """
+    month = F.trunc(F.to_date("changed_at"), "month").alias("month_start")
+    states = (changes.groupBy("record_id", month)
+              .agg(F.max(col("change_type") == "insert").alias("insert"),
+                   F.max(F.struct("changed_at", "change_id", "Warehouse_ID", "Stockout_Days")).alias("latest")))
+    record = Window.partitionBy("record_id").orderBy("month_start")
+    states = (states.withColumn("inserted", F.max("insert").over(record))
+              .withColumn("until", F.lead("month_start").over(record)).where("inserted"))
+    moves = states.select(
+        F.col("latest.Warehouse_ID").alias("Warehouse_ID"), F.col("latest.Stockout_Days").alias("days"),
+        F.explode(F.array(F.struct(F.col("month_start"), F.lit(1).alias("sign")),
+                          F.struct(F.col("until").alias("month_start"), F.lit(-1).alias("sign")))).alias("move"))
+    moves = moves.select("Warehouse_ID", "move.month_start", F.col("move.sign").alias("records"),
+                         (F.col("move.sign") * F.col("days")).alias("days"),
+                         F.when(F.col("days").isNotNull(), F.col("move.sign")).alias("known"))
+    none = [F.lit(None).cast("int").alias(c) for c in ("records", "days", "known")]
+    wanted = (changes.select("Warehouse_ID", month).unionAll(service.select("Warehouse_ID", "month_start"))
+              .where("Warehouse_ID is not null").distinct())
+    so_far = Window.partitionBy("Warehouse_ID").orderBy("month_start")
+    totals = (moves.where("Warehouse_ID is not null and month_start is not null")
+              .unionAll(wanted.select("Warehouse_ID", "month_start", *none))
+              .groupBy("Warehouse_ID", "month_start")
+              .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("records", "days", "known")])
+              .select("Warehouse_ID", "month_start", *[F.sum(c).over(so_far).alias(c) for c in ("records", "days", "known")]))
+    return (wanted.join(totals, ["Warehouse_ID", "month_start"]).join(service, ["Warehouse_ID", "month_start"], "left")
+            .select("Warehouse_ID", "month_start", F.col("records").alias("stock_records"),
+                    F.try_divide(F.col("days").cast("double"), F.col("known")).alias("avg_stockout_days"),
+                    F.coalesce("total_shipments", F.lit(0)).cast("bigint").alias("total_shipments"),
+                    "on_time_rate", "damage_rate"))
+
+
 def feed_quality_counts(df: DataFrame) -> DataFrame:
     """Per warehouse (null is a group): shipments, on-time, late and damaged counts."""
     late = F.when(col("Delivery_Accuracy_Flag").isNotNull() & (col("Delivery_Accuracy_Flag") != 1), 1).otherwise(0)

@@ -97,8 +97,7 @@ def box_statistics(df: DataFrame, columns, group_cols=(), factor: float = 1.5) -
     fences = spark.createDataFrame(rows, fence_schema)
     values = long_values(df, columns, group_cols)
     cond = reduce(lambda a, b: a & b, [values[k].eqNullSafe(fences[k]) for k in keys])
-    # One fence row per (group, column): bounded by the number of groups.
-    joined = values.join(F.broadcast(fences), cond).select(
+    joined = values.join(fences, cond).select(
         *[values[k] for k in keys], "x", "q1", "median", "q3", "lo_f", "hi_f")
     return (joined.groupBy(*keys)
             .agg(F.count("x").cast("bigint").alias("n"), F.min("x").alias("min"),

@@ -43,24 +43,33 @@ def _f(v):
     return None if v is None else float(v)
 
 
-def moments(df: DataFrame, name: str, with_median: bool = True) -> dict:
-    """n, mean, median, sample std, population skewness and excess kurtosis of a column."""
-    x = col(name).cast("double")
-    r = df.agg(F.count(x).alias("n"), F.avg(x).alias("mean"), sample_std(x).alias("std"),
-               population_skewness(x).alias("skewness"), excess_kurtosis(x).alias("kurtosis")).collect()[0]
-    out = {k: r[k] for k in ("n", "mean", "std", "skewness", "kurtosis")}
+def table_moments(df: DataFrame, names: list[str], with_median: bool = True) -> dict[str, dict]:
+    """n, mean, median, sample std, population skewness and excess kurtosis of columns, in one aggregation."""
+    parts = []
+    for name in names:
+        x = col(name).cast("double")
+        parts.append(F.struct(F.count(x).alias("n"), F.avg(x).alias("mean"), sample_std(x).alias("std"),
+                              population_skewness(x).alias("skewness"), excess_kurtosis(x).alias("kurtosis")).alias(name))
+    found = {name: row.asDict() for name, row in df.agg(*parts).collect()[0].asDict().items()}
     if with_median:
-        out["median"] = exact_quantiles(df, [name], [0.5]).get((name,), {}).get(0.5)
-    return out
+        medians = exact_quantiles(df, names, [0.5])
+        for name in names:
+            found[name]["median"] = medians.get((name,), {}).get(0.5)
+    return found
+
+
+def moments(df: DataFrame, name: str, with_median: bool = True) -> dict:
+    """The moments of one column."""
+    return table_moments(df, [name], with_median)[name]
 
 
 def column_moments(spark: SparkSession, specs) -> DataFrame:
-    """``specs`` = [(table_name, DataFrame, column)]; one row per column."""
+    """``specs`` = [(table_name, DataFrame, columns)]; one row per column."""
     rows_ = []
-    for table_name, df, name in specs:
-        m = moments(df, name)
-        rows_.append((table_name, name, m["n"], _f(m["mean"]), _f(m["median"]), _f(m["std"]),
-                      _f(m["skewness"]), _f(m["kurtosis"])))
+    for table_name, df, names in specs:
+        for name, m in table_moments(df, names).items():
+            rows_.append((table_name, name, m["n"], _f(m["mean"]), _f(m["median"]), _f(m["std"]),
+                          _f(m["skewness"]), _f(m["kurtosis"])))
     schema = StructType([StructField("table_name", StringType()), StructField("column_name", StringType())]
                         + MOMENT_FIELDS)
     return spark.createDataFrame(rows_, schema)
@@ -107,8 +116,8 @@ INVENTORY_AGGREGATES = ["Avg_Stock_On_Hand", "Avg_Reorder_Level", "Reorder_Frequ
 def ml_base(cs: DataFrame, cp: DataFrame, ci: DataFrame) -> DataFrame:
     """Every clean shipment with its plant's attributes and per-warehouse inventory aggregates.
 
-    Both right sides have one row per warehouse; the warehouse aggregates are
-    computed before the join so shipments never meet raw inventory records.
+    Attributes and aggregates are joined to one row per warehouse first, so shipments are joined
+    once and a warehouse with very many of them can still be split among tasks.
     """
     inv = (ci.where(col("Warehouse_ID").isNotNull()).groupBy("Warehouse_ID")
            .agg(F.avg("Stock_On_Hand").alias("Avg_Stock_On_Hand"),
@@ -118,7 +127,7 @@ def ml_base(cs: DataFrame, cp: DataFrame, ci: DataFrame) -> DataFrame:
                 F.avg("Stockout_Days").alias("Avg_Stockout_Days"),
                 F.coalesce(F.sum("Carrying_Cost_Per_Unit"), F.lit(0.0)).alias("Total_Carrying_Cost")))
     plant_cols = [c for c in cp.columns if c != "Warehouse_ID"]
-    return (cs.join(cp, "Warehouse_ID", "left").join(inv, "Warehouse_ID", "left")
+    return (cs.join(cp.join(inv, "Warehouse_ID", "full"), "Warehouse_ID", "left")
             .select(*cs.columns, *plant_cols, *INVENTORY_AGGREGATES))
 
 

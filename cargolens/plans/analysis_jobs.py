@@ -35,9 +35,9 @@ def column_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, median, std, skewness and kurtosis of six key clean columns."""
     cs, ci, cp = clean_shipments(spark, data_dir), clean_stock_levels(spark, data_dir), clean_plants(spark, data_dir)
     return S.column_moments(spark, [
-        ("shipments", cs, "Delivery_Time_Days"), ("shipments", cs, "Shipment_Cost"),
-        ("stock_levels", ci, "Stockout_Days"), ("stock_levels", ci, "Stock_On_Hand"),
-        ("plants", cp, "Warehouse_Utilization_Pct"), ("plants", cp, "Operational_Cost_Per_Day")])
+        ("clean_shipments", cs, ["Delivery_Time_Days", "Shipment_Cost"]),
+        ("clean_stock_levels", ci, ["Stockout_Days", "Stock_On_Hand"]),
+        ("clean_plants", cp, ["Warehouse_Utilization_Pct", "Operational_Cost_Per_Day"])])
 
 
 def event_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,15 +199,15 @@ def on_time_roc(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB) over the raw tables for the jobs whose answer SQL can state.
 COLUMN_MOMENTS_SQL = CLEAN_TABLES_SQL + "".join(
     (" UNION ALL " if i else "") + f"""
-SELECT '{t}' AS table_name, '{c}' AS column_name, count({c}) AS n, avg({c}) AS mean, median({c}) AS median,
+SELECT '{src}' AS table_name, '{c}' AS column_name, count({c}) AS n, avg({c}) AS mean, median({c}) AS median,
        CASE WHEN count({c}) >= 2 THEN stddev_samp({c}) END AS std,
        CASE WHEN var_pop({c}) > 0 THEN avg(power({c} - m, 3)) / power(var_pop({c}), 1.5) END AS skewness,
        CASE WHEN var_pop({c}) > 0 THEN avg(power({c} - m, 4)) / power(var_pop({c}), 2) - 3 END AS kurtosis
 FROM (SELECT {c}, avg({c}) OVER () AS m FROM {src})"""
-    for i, (t, c, src) in enumerate([
-        ("shipments", "Delivery_Time_Days", "clean_shipments"), ("shipments", "Shipment_Cost", "clean_shipments"),
-        ("stock_levels", "Stockout_Days", "clean_stock_levels"), ("stock_levels", "Stock_On_Hand", "clean_stock_levels"),
-        ("plants", "Warehouse_Utilization_Pct", "clean_plants"), ("plants", "Operational_Cost_Per_Day", "clean_plants")]))
+    for i, (c, src) in enumerate([
+        ("Delivery_Time_Days", "clean_shipments"), ("Shipment_Cost", "clean_shipments"),
+        ("Stockout_Days", "clean_stock_levels"), ("Stock_On_Hand", "clean_stock_levels"),
+        ("Warehouse_Utilization_Pct", "clean_plants"), ("Operational_Cost_Per_Day", "clean_plants")]))
 
 EVENT_PROBABILITIES_SQL = CLEAN_TABLES_SQL + """
 SELECT 'p_delay' AS event, avg(CASE WHEN Delivery_Accuracy_Flag = 0 THEN 1 ELSE 0 END) AS probability,

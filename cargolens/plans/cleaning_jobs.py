@@ -17,19 +17,36 @@ from cargolens.functions.quantiles import long_values
 from cargolens.operators import profiling as P
 from cargolens.plans.workspace import workspace
 from cargolens.session import materialize
-from cargolens.sources.schemas import PLANT_CAPPED, SHIPMENT_CAPPED, STOCK_CAPPED
+from cargolens.sources.schemas import PLANT_CAPPED, SHIPMENT_CAPPED, SHIPMENTS, STOCK_CAPPED
 from cargolens.sources.tables import read_plants, read_shipments, read_stock_levels
+from cargolens.streaming.sinks import read_batches
 
 
-def deduplicated_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+def appended_shipments(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the rows that the feed has appended to the shipments table so far."""
+    return workspace(spark, data_dir).stream("shipment_store", "shipment_feed") + "/table"
+
+
+def _shipment_space(spark: SparkSession, data_dir: str, with_appended: bool):
+    return workspace(spark, data_dir, [appended_shipments(spark, data_dir)] if with_appended else [])
+
+
+def raw_shipments(spark: SparkSession, data_dir: str, with_appended: bool = False) -> DataFrame:
+    """The delivered shipments table, with the rows appended from the feed if asked."""
+    delivered = read_shipments(spark, data_dir)
+    if not with_appended:
+        return delivered
+    return delivered.unionByName(read_batches(spark, appended_shipments(spark, data_dir), SHIPMENTS))
+
+
+def deduplicated_shipments(spark: SparkSession, data_dir: str, with_appended: bool = False) -> DataFrame:
     """Shipments after imputation, de-duplication and delay derivation (materialised)."""
-    ws = workspace(spark, data_dir)
-    return ws.table("shipments_deduplicated",
-                    lambda: C.deduplicated_shipments(read_shipments(spark, data_dir)))
+    return _shipment_space(spark, data_dir, with_appended).table(
+        "shipments_deduplicated", lambda: C.deduplicated_shipments(raw_shipments(spark, data_dir, with_appended)))
 
 
-def shipments_before_capping(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.shipments_for_capping(deduplicated_shipments(spark, data_dir))
+def shipments_before_capping(spark: SparkSession, data_dir: str, with_appended: bool = False) -> DataFrame:
+    return C.shipments_for_capping(deduplicated_shipments(spark, data_dir, with_appended))
 
 
 def stock_before_capping(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +62,10 @@ def plants_before_capping(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.coalesce(F.col("Order_Fulfilment_Rate"), F.lit(fill).cast("double")))
 
 
-def shipment_fences(spark: SparkSession, data_dir: str) -> dict:
-    return workspace(spark, data_dir).value(
-        "shipment_fences", lambda: C.iqr_fences(shipments_before_capping(spark, data_dir), SHIPMENT_CAPPED))
+def shipment_fences(spark: SparkSession, data_dir: str, with_appended: bool = False) -> dict:
+    return _shipment_space(spark, data_dir, with_appended).value(
+        "shipment_fences",
+        lambda: C.iqr_fences(shipments_before_capping(spark, data_dir, with_appended), SHIPMENT_CAPPED))
 
 
 def stock_fences(spark: SparkSession, data_dir: str) -> dict:
@@ -60,11 +78,14 @@ def plant_fences(spark: SparkSession, data_dir: str) -> dict:
         "plant_fences", lambda: C.iqr_fences(plants_before_capping(spark, data_dir), PLANT_CAPPED))
 
 
-def clean_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean shipments table: imputed, de-duplicated, delay derived, costs >= 0, capped."""
-    ws = workspace(spark, data_dir)
-    return ws.table("clean_shipments", lambda: C.clean_shipments(
-        shipments_before_capping(spark, data_dir), shipment_fences(spark, data_dir)), csv=True)
+def clean_shipments(spark: SparkSession, data_dir: str, with_appended: bool = False) -> DataFrame:
+    """Clean shipments table: imputed, de-duplicated, delay derived, costs >= 0, capped.
+
+    With ``with_appended`` it also covers the rows that ``shipment_feed_append`` has added.
+    """
+    return _shipment_space(spark, data_dir, with_appended).table("clean_shipments", lambda: C.clean_shipments(
+        shipments_before_capping(spark, data_dir, with_appended),
+        shipment_fences(spark, data_dir, with_appended)), csv=True)
 
 
 def clean_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:

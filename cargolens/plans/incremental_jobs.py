@@ -1,8 +1,8 @@
 """Upserts, change-driven jobs and streams on a data folder.
 
-Output tables and stream checkpoints live in the workspace of the data
-folder, so rerunning a job resumes from its checkpoint (streams) or replaces
-exactly the rows it owns (daily cost days).
+Output tables and stream checkpoints stay at fixed paths of the data
+folder's workspace, so rerunning a job resumes from its checkpoint (streams) or
+replaces exactly the rows it owns (daily cost days), also after the inputs changed.
 """
 
 from __future__ import annotations
@@ -14,21 +14,20 @@ from pyspark.sql import functions as F
 
 from cargolens.operators import costs as K
 from cargolens.operators import incremental as INC
+from cargolens.operators.delivery import monthly_trend
 from cargolens.plans.cleaning_jobs import CLEAN_TABLES_SQL, clean_plants, clean_shipments, clean_stock_levels
 from cargolens.plans.workspace import workspace
 from cargolens.sources.schemas import DAILY_COST, QUALITY_LOG
-from cargolens.sources.tables import read_cost_run_requests
+from cargolens.sources.tables import read_cost_run_requests, read_stock_changes
 from cargolens.streaming import feeds
-from cargolens.streaming.sinks import stream_source_path
+from cargolens.streaming.sinks import read_batches, stream_source_path, write_batch
 
 
 def quality_log_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the delivery quality log from the clean shipments (table written)."""
-    ws = workspace(spark, data_dir)
-    path = ws.path("quality_log_backfill")
-    INC.quality_log_rows(clean_shipments(spark, data_dir), f"backfill-{uuid.uuid4().hex[:12]}") \
-        .write.mode("overwrite").parquet(path)
-    return spark.read.schema(QUALITY_LOG).parquet(path)
+    """Backfill the delivery quality log from the clean shipments (a rerun replaces the backfilled rows)."""
+    path = workspace(spark, data_dir).lasting("quality_log/backfill")
+    write_batch(INC.quality_log_rows(clean_shipments(spark, data_dir), f"backfill-{uuid.uuid4().hex[:12]}"), path, 0)
+    return read_batches(spark, path, QUALITY_LOG)
 
 
 def requested_days(requests: DataFrame) -> list:
@@ -65,41 +64,55 @@ def daily_cost_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     days = requested_days(read_cost_run_requests(spark, data_dir))
     costs = K.daily_cost_for_days(clean_plants(spark, data_dir), clean_stock_levels(spark, data_dir),
                                   clean_shipments(spark, data_dir), days)
-    return upsert_daily_cost(spark, costs, ws.path("daily_cost"))
+    table = upsert_daily_cost(spark, costs, ws.lasting("daily_cost"))
+    return table.where(F.col("cost_date").isin(days))
+
+
+def quality_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole quality log: the backfilled rows and those streamed from the feed."""
+    ws = workspace(spark, data_dir)
+    streamed = read_batches(spark, ws.stream("quality_log", "shipment_feed") + "/table", QUALITY_LOG)
+    return streamed.unionByName(read_batches(spark, ws.lasting("quality_log/backfill"), QUALITY_LOG))
+
+
+def monthly_stockout_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stockout days of each warehouse's inventory at month end beside its on-time and damage rates."""
+    return INC.monthly_stockout_trend(read_stock_changes(spark, data_dir),
+                                      monthly_trend(clean_shipments(spark, data_dir)))
 
 
-def _stream_out(spark: SparkSession, data_dir: str, name: str) -> str:
-    return workspace(spark, data_dir).path(f"streams/{name}")
+def _stream_out(spark: SparkSession, data_dir: str, name: str, source: str) -> str:
+    return workspace(spark, data_dir).stream(name, source)
 
 
 def quality_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the shipment feed into the quality log (late or damaged rows)."""
     return feeds.quality_log_stream(spark, stream_source_path(data_dir, "shipment_feed"),
-                                    _stream_out(spark, data_dir, "quality_log"))
+                                    _stream_out(spark, data_dir, "quality_log", "shipment_feed"))
 
 
 def shipment_feed_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the shipment feed into the shipments store, exactly once."""
     return feeds.shipment_feed_append(spark, stream_source_path(data_dir, "shipment_feed"),
-                                      _stream_out(spark, data_dir, "shipment_store"))
+                                      _stream_out(spark, data_dir, "shipment_store", "shipment_feed"))
 
 
 def reorder_flag_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream inventory changes with the reorder flag recomputed."""
     return feeds.reorder_flag_stream(spark, stream_source_path(data_dir, "stock_changes"),
-                                     _stream_out(spark, data_dir, "reorder_flag"))
+                                     _stream_out(spark, data_dir, "reorder_flag", "stock_changes"))
 
 
 def stock_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current-state inventory table from the stream of inserts and updates."""
     return feeds.stock_changes_merge(spark, stream_source_path(data_dir, "stock_changes"),
-                                     _stream_out(spark, data_dir, "current_inventory"))
+                                     _stream_out(spark, data_dir, "current_inventory", "stock_changes"))
 
 
 def feed_quality_kpis_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-warehouse quality counts over the shipment feed."""
     return feeds.feed_quality_kpis_stream(spark, stream_source_path(data_dir, "shipment_feed"),
-                                          _stream_out(spark, data_dir, "feed_kpis"))
+                                          _stream_out(spark, data_dir, "feed_kpis", "shipment_feed"))
 
 
 # Reference SQL (DuckDB) over the raw tables.

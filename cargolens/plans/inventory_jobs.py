@@ -183,25 +183,6 @@ FROM clean_stock_levels GROUP BY Warehouse_ID, Category
 HAVING avg(Carrying_Cost_Per_Unit) > (SELECT avg(Carrying_Cost_Per_Unit) FROM clean_stock_levels)
 """
 
-SLOW_MOVERS_SQL = CLEAN_TABLES_SQL + """
-SELECT i.Warehouse_ID, i.Category, avg(i.Stock_On_Hand) AS avg_stock_on_hand,
-       avg(i.Carrying_Cost_Per_Unit) AS avg_carrying_cost, count(s.Warehouse_ID) AS shipment_links
-FROM clean_stock_levels i LEFT JOIN clean_shipments s ON i.Warehouse_ID = s.Warehouse_ID
-GROUP BY i.Warehouse_ID, i.Category HAVING count(s.Warehouse_ID) < 10
-"""
-
-HIGH_COST_LOW_VOLUME_SQL = CLEAN_TABLES_SQL + """
-, pairs AS (
-  SELECT i.Warehouse_ID, i.Category, sum(i.Stock_On_Hand * i.Carrying_Cost_Per_Unit) AS carrying_cost,
-         count(s.Warehouse_ID) AS shipment_links
-  FROM clean_stock_levels i LEFT JOIN clean_shipments s ON i.Warehouse_ID = s.Warehouse_ID
-  GROUP BY i.Warehouse_ID, i.Category
-)
-SELECT * FROM pairs
-WHERE carrying_cost > (SELECT avg(carrying_cost) FROM pairs)
-  AND shipment_links < (SELECT avg(shipment_links) FROM pairs)
-"""
-
 BELOW_REORDER_TOP10_SQL = CLEAN_TABLES_SQL + """
 SELECT CAST(row_number() OVER (ORDER BY reorder_share DESC NULLS LAST, Category, Warehouse_ID) AS INTEGER) AS rank,
        Category, Warehouse_ID, reorder_share
