@@ -69,7 +69,8 @@ class LineRuns:
 
     def add(self, lines: DataFrame) -> None:
         """Count a batch: ``lines`` has one row (``line``) per document and distinct line in it."""
-        fresh = lines.join(self.settled, "line", "left_anti").groupBy("line").agg(F.count("*").alias("docs"))
+        counts = lines.groupBy("line").agg(F.count("*").alias("docs"))
+        fresh = counts.join(self.settled, "line", "left_anti")
         self.levels[0].append(written(fresh.sortWithinPartitions("line"), "lines"))
         for level in range(len(self.levels)):
             if len(self.levels[level]) >= self.fanout:
