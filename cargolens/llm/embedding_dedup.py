@@ -20,8 +20,9 @@ from pyspark.sql.types import DoubleType
 from cargolens.llm.links import cells_of, components, link_buckets, meeting_cells
 from cargolens.llm.tables import written
 
-#: Chance that two vectors at the usual thresholds share an axis, counting runner-ups.
-SHARED_AXIS = 0.75
+#: Chance that two vectors with a cosine of 0.98 share an axis, counting runner-ups (measured: 0.91 to 0.96 for
+#: 64 to 768 dimensions). Lower thresholds need a lower value.
+SHARED_AXIS = 0.9
 VECTORS_PER_BUCKET = 256
 MISSED = 0.002
 
@@ -64,10 +65,10 @@ def probe_buckets(vectors: np.ndarray, tables: int, axes: int, seed: int = 11) -
     return np.stack(out, axis=1)
 
 
-def hash_shape(rows: int, width: int) -> tuple[int, int]:
+def hash_shape(rows: int, width: int, shared_axis: float = SHARED_AXIS) -> tuple[int, int]:
     """(tables, axes): axes so that buckets stay small at this many rows, tables so that few pairs are missed."""
     axes = max(2, math.ceil(math.log(max(rows, 1) / VECTORS_PER_BUCKET + 1) / math.log(2 * max(width, 2))))
-    return math.ceil(math.log(MISSED) / math.log(1 - SHARED_AXIS ** axes)), axes
+    return math.ceil(math.log(MISSED) / math.log(1 - shared_axis ** axes)), axes
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -75,7 +76,7 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def near_duplicate_vectors(table: DataFrame, threshold: float = 0.98) -> DataFrame:
+def near_duplicate_vectors(table: DataFrame, threshold: float = 0.98, shared_axis: float = SHARED_AXIS) -> DataFrame:
     """Links and groups among vectors of equal label with a cosine of at least ``threshold``.
 
     Returns one row per row of ``table`` (``vec_id``, ``embedding``, ``label``): ``vec_id``, ``n_links``,
@@ -108,7 +109,7 @@ def near_duplicate_vectors(table: DataFrame, threshold: float = 0.98) -> DataFra
     vectors = written(rows.where("node is not null").groupBy("node", "label", "vector")
                       .agg(F.min("vec_id").alias("lead"), F.count("*").alias("copies")), "vectors")
     size = vectors.agg(F.count("*"), F.coalesce(F.max(F.octet_length("vector")), F.lit(0))).first()
-    tables, axes = hash_shape(size[0], size[1] // int(kind[-1]))
+    tables, axes = hash_shape(size[0], size[1] // int(kind[-1]), shared_axis)
 
     @F.arrow_udf("array<long>")
     def probes(packed_vectors: pa.Array) -> pa.Array:
