@@ -101,7 +101,7 @@ def daily_cost_for_days(cp: DataFrame, ci: DataFrame, cs: DataFrame, days) -> Da
              .groupBy("Warehouse_ID", F.col("Dispatch_Date").alias("cost_date"))
              .agg(F.sum(_money(col("Shipment_Cost"))).alias("__ship")))
     carrying = (ci.where(col("Warehouse_ID").isNotNull()).groupBy("Warehouse_ID")
-                .agg(F.sum(_money(col("Stock_On_Hand")) * _money(col("Carrying_Cost_Per_Unit"))).alias("__carry")))
+                .agg(F.sum(_money(carry())).alias("__carry")))
     grid = cp.select("Warehouse_ID", _money(col("Operational_Cost_Per_Day")).alias("__op"),
                      F.explode(F.array(*day_lits)).alias("cost_date"))
     j = grid.join(carrying, "Warehouse_ID", "left").join(ships, ["Warehouse_ID", "cost_date"], "left")
@@ -111,4 +111,5 @@ def daily_cost_for_days(cp: DataFrame, ci: DataFrame, cs: DataFrame, days) -> Da
 
 
 def _money(c):
-    return c.cast("decimal(20,6)")
+    """Twelve decimals, so that the same tiny rounding in very many filled-in costs can't add up to a cent."""
+    return c.cast("decimal(28,12)")

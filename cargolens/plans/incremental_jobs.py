@@ -127,12 +127,12 @@ WHERE (Delivery_Accuracy_Flag IS NOT NULL AND Delivery_Accuracy_Flag <> 1) OR Da
 DAILY_COST_UPSERT_SQL = CLEAN_TABLES_SQL + """
 , days AS (SELECT DISTINCT cost_date FROM cost_run_requests WHERE cost_date IS NOT NULL),
 carry AS (SELECT Warehouse_ID,
-                 sum(CAST(Stock_On_Hand AS DECIMAL(20, 6)) * CAST(Carrying_Cost_Per_Unit AS DECIMAL(20, 6))) AS c
+                 sum(CAST(Stock_On_Hand * Carrying_Cost_Per_Unit AS DECIMAL(28, 12))) AS c
           FROM clean_stock_levels GROUP BY Warehouse_ID),
-ship AS (SELECT Warehouse_ID, Dispatch_Date, sum(CAST(Shipment_Cost AS DECIMAL(20, 6))) AS s FROM clean_shipments
+ship AS (SELECT Warehouse_ID, Dispatch_Date, sum(CAST(Shipment_Cost AS DECIMAL(28, 12))) AS s FROM clean_shipments
          GROUP BY Warehouse_ID, Dispatch_Date)
 SELECT p.Warehouse_ID, d.cost_date,
-       CAST(round(CAST(p.Operational_Cost_Per_Day AS DECIMAL(20, 6)) + coalesce(c.c, 0) + coalesce(s.s, 0), 2)
+       CAST(round(CAST(p.Operational_Cost_Per_Day AS DECIMAL(28, 12)) + coalesce(c.c, 0) + coalesce(s.s, 0), 2)
             AS DECIMAL(18, 2)) AS total_logistics_cost
 FROM clean_plants p CROSS JOIN days d
 LEFT JOIN carry c ON p.Warehouse_ID = c.Warehouse_ID

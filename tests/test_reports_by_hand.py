@@ -96,3 +96,9 @@ def test_monthly_stockout_trend(spark):
     assert got == {("A", 1): (1, 4.0, 0, None, None), ("A", 2): (2, 4.0, 0, None, None), ("A", 3): (1, 6.0, 0, None, None),
                    ("A", 4): (2, 3.5, 0, None, None), ("A", 5): (2, 3.5, 4, 0.5, 0.0), ("B", 3): (1, 2.0, 0, None, None),
                    ("C", 1): (0, None, 1, 1.0, 0.0)}
+
+
+def test_daily_cost_keeps_tiny_amounts_of_many_shipments(spark, plants, stock):
+    many = spark.range(50_000).selectExpr("'B' as Warehouse_ID", "date'2024-01-05' as Dispatch_Date", "0.0000004D as Shipment_Cost")
+    got = {r.Warehouse_ID: r.total_logistics_cost for r in costs.daily_cost_for_days(plants, stock, many, [D1]).collect()}
+    assert float(got["B"]) == 501.02
