@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,3 +33,13 @@ def excess_kurtosis(x: Column) -> Column:
 def sample_std(x: Column) -> Column:
     """Standard deviation with divisor n - 1; null for fewer than two values."""
     return F.when(F.count(x) >= 2, F.stddev_samp(x))
+
+
+def normal_upper_tail(z: Column) -> Column:
+    """P(Z > z) of the standard normal, as an expression; absolute error below 1e-7 (Abramowitz and Stegun, 26.2.17)."""
+    t = 1 / (1 + 0.2316419 * F.abs(z))
+    series = F.lit(0.0)
+    for b in (1.330274429, -1.821255978, 1.781477937, -0.356563782, 0.319381530):
+        series = t * (series + b)
+    tail = F.exp(-z * z / 2) / math.sqrt(2 * math.pi) * series
+    return F.when(z >= 0, tail).otherwise(1 - tail)

@@ -114,6 +114,19 @@ def monthly_stockout_trend(changes: DataFrame, service: DataFrame) -> DataFrame:
                     "on_time_rate", "damage_rate"))
 
 
+def restated_months(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Warehouse months whose shipment count differs between two ``monthly_trend`` results, with both sets of figures."""
+    def side(trend: DataFrame, name: str) -> DataFrame:
+        return trend.select("Warehouse_ID", "month_start", F.col("total_shipments").alias(f"shipments_{name}"),
+                            F.col("on_time_rate").alias(f"on_time_rate_{name}"), F.col("damage_rate").alias(f"damage_rate_{name}"))
+
+    counts = [F.coalesce(f"shipments_{n}", F.lit(0)).cast("bigint").alias(f"shipments_{n}") for n in ("before", "after")]
+    return (side(before, "before").join(side(after, "after"), ["Warehouse_ID", "month_start"], "full")
+            .select("Warehouse_ID", "month_start", *counts, "on_time_rate_before", "on_time_rate_after",
+                    "damage_rate_before", "damage_rate_after")
+            .where("shipments_before != shipments_after"))
+
+
 def feed_quality_counts(df: DataFrame) -> DataFrame:
     """Per warehouse (null is a group): shipments, on-time, late and damaged counts."""
     late = F.when(col("Delivery_Accuracy_Flag").isNotNull() & (col("Delivery_Accuracy_Flag") != 1), 1).otherwise(0)

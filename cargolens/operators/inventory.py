@@ -167,6 +167,13 @@ def slow_movers(ci: DataFrame, cs: DataFrame, threshold: int = 10) -> DataFrame:
             .select("Warehouse_ID", "Category", "avg_stock_on_hand", "avg_carrying_cost", "shipment_links"))
 
 
+def slow_movers_corrected(ci: DataFrame, cs: DataFrame, threshold: int = 10) -> DataFrame:
+    """Every pair with the real number of shipments of its warehouse; ``slow_mover`` marks those below ``threshold``."""
+    return _pair_with_shipments(ci, cs).select(
+        "Warehouse_ID", "Category", "avg_stock_on_hand", "avg_carrying_cost", F.col("n_shipments").alias("shipment_count"),
+        (F.col("n_shipments") < threshold).alias("slow_mover"))
+
+
 def high_cost_low_volume(ci: DataFrame, cs: DataFrame) -> DataFrame:
     """Pairs with joined carrying cost above average and joined shipment count below average."""
     pairs = (_pair_with_shipments(ci, cs)

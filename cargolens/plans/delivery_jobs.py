@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cargolens.operators import comparisons
 from cargolens.operators import delivery as D
 from cargolens.plans.cleaning_jobs import CLEAN_TABLES_SQL, clean_shipments
 
@@ -53,6 +54,16 @@ def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.monthly_trend(clean_shipments(spark, data_dir))
 
 
+def carrier_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carriers against the other carriers of the same warehouses and regions: late and damage record."""
+    return comparisons.carrier_consistency(clean_shipments(spark, data_dir))
+
+
+def cost_reliability_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether costly shipments arrive on time more often than cheap ones, per region and per route."""
+    return comparisons.cost_reliability_test(clean_shipments(spark, data_dir))
+
+
 def warehouse_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average derived delivery delay per warehouse."""
     return D.warehouse_delay(clean_shipments(spark, data_dir))
@@ -245,3 +256,24 @@ FROM clean_shipments
 WHERE Destination_Region = 'North' AND Dispatch_Date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'
 GROUP BY Destination_Region
 """
+
+CARRIER_CONSISTENCY_SQL = CLEAN_TABLES_SQL + """
+, rows_ AS (
+  SELECT *, CASE WHEN Delivery_Accuracy_Flag <> 1 THEN 1 ELSE 0 END AS late,
+         CASE WHEN Damage_Flag = 1 THEN 1 ELSE 0 END AS damaged
+  FROM clean_shipments
+  WHERE Carrier_Name IS NOT NULL AND Warehouse_ID IS NOT NULL AND Destination_Region IS NOT NULL
+), own AS (
+  SELECT Carrier_Name, Warehouse_ID, Destination_Region, count(*) AS n, sum(late) AS late, sum(damaged) AS damaged
+  FROM rows_ GROUP BY ALL
+), lane AS (
+  SELECT Warehouse_ID, Destination_Region, count(*) AS n, sum(late) AS late, sum(damaged) AS damaged
+  FROM rows_ GROUP BY ALL
+)
+SELECT o.Carrier_Name, sum(o.n)::BIGINT AS total_shipments, count(*) AS lanes,
+       count(*) FILTER (o.late * l.n > l.late * o.n) AS late_worse_lanes,
+       sum(o.late) / nullif(sum(o.n * l.late / l.n), 0) AS late_ratio,
+       count(*) FILTER (o.damaged * l.n > l.damaged * o.n) AS damage_worse_lanes,
+       sum(o.damaged) / nullif(sum(o.n * l.damaged / l.n), 0) AS damage_ratio
+FROM own o JOIN lane l USING (Warehouse_ID, Destination_Region) GROUP BY o.Carrier_Name
+"""

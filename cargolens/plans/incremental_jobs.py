@@ -14,8 +14,13 @@ from pyspark.sql import functions as F
 
 from cargolens.operators import costs as K
 from cargolens.operators import incremental as INC
+from cargolens.operators import late_risk
+from cargolens.operators.cleaning import cap
 from cargolens.operators.delivery import monthly_trend
-from cargolens.plans.cleaning_jobs import CLEAN_TABLES_SQL, clean_plants, clean_shipments, clean_stock_levels
+from cargolens.operators.statistics import ml_base as modelling_table
+from cargolens.plans.analysis_jobs import ml_base
+from cargolens.plans.cleaning_jobs import (CLEAN_TABLES_SQL, clean_plants, clean_shipments, clean_stock_levels,
+                                           shipment_fences)
 from cargolens.plans.workspace import workspace
 from cargolens.sources.schemas import DAILY_COST, QUALITY_LOG
 from cargolens.sources.tables import read_cost_run_requests, read_stock_changes
@@ -81,6 +86,37 @@ def monthly_stockout_trend(spark: SparkSession, data_dir: str) -> DataFrame:
                                       monthly_trend(clean_shipments(spark, data_dir)))
 
 
+def feed_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse months whose shipment count changes once the arrived shipments are cleaned together with the history."""
+    shipment_feed_append(spark, data_dir)
+    return INC.restated_months(monthly_trend(clean_shipments(spark, data_dir)),
+                               monthly_trend(clean_shipments(spark, data_dir, with_appended=True)))
+
+
+def late_risk_model(spark: SparkSession, data_dir: str) -> dict:
+    """The late-delivery model of the history, trained once per input; its factors are kept as table ``late_risk_factors``."""
+    ws = workspace(spark, data_dir)
+    model = ws.value("late_risk_model", lambda: late_risk.train_late_risk(ml_base(spark, data_dir)))
+    ws.table("late_risk_factors", lambda: late_risk.factor_table(spark, model))
+    return model
+
+
+def late_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the shipment feed and keep each row's risk of being late, from facts known at dispatch alone.
+
+    A model trained on changed inputs scores the feed anew, so all scores come from one model.
+    """
+    ws, model = workspace(spark, data_dir), late_risk_model(spark, data_dir)
+    plants, stock = clean_plants(spark, data_dir), clean_stock_levels(spark, data_dir)
+    fences = {c: f for c, f in shipment_fences(spark, data_dir).items() if c in ("Weight", "Shipment_Cost")}
+
+    def score(batch: DataFrame) -> DataFrame:
+        return late_risk.late_probability(modelling_table(cap(batch, fences), plants, stock), model)
+
+    return feeds.late_risk_stream(spark, stream_source_path(data_dir, "shipment_feed"),
+                                  ws.stream(f"late_risk/{ws.version}", "shipment_feed"), score)
+
+
 def _stream_out(spark: SparkSession, data_dir: str, name: str, source: str) -> str:
     return workspace(spark, data_dir).stream(name, source)
 

@@ -73,6 +73,11 @@ def slow_movers(spark: SparkSession, data_dir: str, threshold: int = 10) -> Data
     return I.slow_movers(clean_stock_levels(spark, data_dir), clean_shipments(spark, data_dir), threshold)
 
 
+def slow_movers_corrected(spark: SparkSession, data_dir: str, threshold: int = 10) -> DataFrame:
+    """Every warehouse and category pair with its warehouse's shipments, those that hardly move marked."""
+    return I.slow_movers_corrected(clean_stock_levels(spark, data_dir), clean_shipments(spark, data_dir), threshold)
+
+
 def high_cost_low_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs with high joined carrying cost and low joined shipment count."""
     return I.high_cost_low_volume(clean_stock_levels(spark, data_dir), clean_shipments(spark, data_dir))
@@ -207,3 +212,12 @@ SELECT Warehouse_ID, Category, sum(Stockout_Days) AS total_stockout_days, avg(St
 FROM clean_stock_levels WHERE Warehouse_ID = 'PLANT1' GROUP BY Warehouse_ID, Category
 HAVING sum(Stockout_Days) > 0 OR avg(Stock_On_Hand) < avg(Reorder_Level)
 """
+
+SLOW_MOVERS_CORRECTED_SQL = CLEAN_TABLES_SQL + """
+, counts AS (SELECT Warehouse_ID, count(*) AS n FROM clean_shipments GROUP BY Warehouse_ID)
+SELECT i.Warehouse_ID, i.Category, avg(i.Stock_On_Hand) AS avg_stock_on_hand,
+       avg(i.Carrying_Cost_Per_Unit) AS avg_carrying_cost, coalesce(any_value(c.n), 0) AS shipment_count,
+       coalesce(any_value(c.n), 0) < 10 AS slow_mover
+FROM clean_stock_levels i LEFT JOIN counts c ON i.Warehouse_ID = c.Warehouse_ID
+GROUP BY i.Warehouse_ID, i.Category
+"""

@@ -56,7 +56,8 @@ class Workspace:
         home = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
         self.home = f"{shared_dir(spark)}/cargolens/{home}"
         inputs = [table_path(data_dir, t) for t in CACHED_FROM]
-        self.root = f"{self.home}/cache/{fingerprint(spark, [*inputs, *also])}"
+        self.version = fingerprint(spark, [*inputs, *also])
+        self.root = f"{self.home}/cache/{self.version}"
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
