@@ -180,21 +180,32 @@ def _collect_pass(spark, values, brackets, group_cols):
     return out
 
 
-def _next_bracket(b: _Bracket, rank: int):
-    f = (rank - b.below - 0.5) / b.size
-    i_lo = max(0, int(math.floor(f * GRID)) - b.margin)
-    i_hi = min(GRID, int(math.ceil(f * GRID)) + b.margin)
+def _neighbours(ranks: list) -> list:
+    """Sorted ranks cut into runs of consecutive ones (a quantile between two values needs both)."""
+    runs = [[ranks[0]]]
+    for rank in ranks[1:]:
+        if rank == runs[-1][-1] + 1:
+            runs[-1].append(rank)
+        else:
+            runs.append([rank])
+    return runs
+
+
+def _next_bracket(b: _Bracket, ranks: list):
+    first, last = ((r - b.below - 0.5) / b.size for r in (ranks[0], ranks[-1]))
+    i_lo = max(0, int(math.floor(first * GRID)) - b.margin)
+    i_hi = min(GRID, int(math.ceil(last * GRID)) + b.margin)
     return b.grid[i_lo], b.grid[i_hi]
 
 
 def _refine_pass(spark, values, brackets, group_cols, found):
-    """Narrow every large bracket around each of its ranks (one pass for all of them)."""
+    """Narrow every large bracket around its ranks, neighbouring ones together (one pass for all of them)."""
     parts = []
     for b in brackets:
-        for r in b.ranks:
-            nb = _Bracket(key=b.key, ranks=[r], lo=b.lo, hi=b.hi, below=b.below, size=b.size,
+        for ranks in _neighbours(b.ranks):
+            nb = _Bracket(key=b.key, ranks=ranks, lo=b.lo, hi=b.hi, below=b.below, size=b.size,
                           grid=b.grid, margin=b.margin)
-            nb.next_lo, nb.next_hi = _next_bracket(b, r)
+            nb.next_lo, nb.next_hi = _next_bracket(b, ranks)
             parts.append(nb)
     bdf = _brackets_frame(spark, values, parts, group_cols, with_next=True)
     rows = (_join(values, bdf, group_cols)
@@ -211,19 +222,20 @@ def _refine_pass(spark, values, brackets, group_cols, found):
     pending = []
     for i, b in enumerate(parts):
         r = got[i]
-        rank, below = b.ranks[0], b.below + r["skipped"]
+        below = b.below + r["skipped"]
         inside = below + r["at_lo"]
-        if below < rank <= inside:
-            found[(b.key, rank)] = b.next_lo
-        elif inside < rank <= inside + r["size"]:
-            # Values repeated at the ends are settled, so every pass leaves a smaller bracket.
-            pending.append(_Bracket(key=b.key, ranks=[rank], lo=math.nextafter(b.next_lo, math.inf),
+        end = inside + r["size"]
+        within = [rank for rank in b.ranks if inside < rank <= end]
+        lost = [rank for rank in b.ranks if not below < rank <= end + r["at_hi"]]
+        # Values repeated at the ends are settled, so every pass leaves a smaller bracket.
+        found.update({(b.key, rank): b.next_lo for rank in b.ranks if below < rank <= inside})
+        found.update({(b.key, rank): b.next_hi for rank in b.ranks if end < rank <= end + r["at_hi"]})
+        if within:
+            pending.append(_Bracket(key=b.key, ranks=within, lo=math.nextafter(b.next_lo, math.inf),
                                     hi=math.nextafter(b.next_hi, -math.inf), below=inside, size=r["size"],
                                     grid=list(r["grid"])))
-        elif inside + r["size"] < rank <= inside + r["size"] + r["at_hi"]:
-            found[(b.key, rank)] = b.next_hi
-        else:
+        if lost:
             # The sketch bound was not met (it should not happen): widen and retry.
-            b.margin *= 4
-            pending.append(b)
+            pending.append(_Bracket(key=b.key, ranks=lost, lo=b.lo, hi=b.hi, below=b.below, size=b.size, grid=b.grid,
+                                    margin=4 * b.margin))
     return pending

@@ -16,7 +16,6 @@ from cargolens.operators import cleaning as C
 from cargolens.functions.quantiles import long_values
 from cargolens.operators import profiling as P
 from cargolens.plans.workspace import workspace
-from cargolens.session import materialize
 from cargolens.sources.schemas import PLANT_CAPPED, SHIPMENT_CAPPED, SHIPMENTS, STOCK_CAPPED
 from cargolens.sources.tables import read_plants, read_shipments, read_stock_levels
 from cargolens.streaming.sinks import read_batches
@@ -175,18 +174,17 @@ def _stage_values(df, table_name, columns, stage):
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot data of each capped column before and after capping.
 
-    The six (table, stage) inputs are stacked into one long table of values,
-    written once, so a single grouped exact-quantile run serves all of them
-    instead of one run (and one re-read of each input per pass) per input.
+    The six (table, stage) inputs are stacked, so a single grouped exact-quantile
+    run serves all of them. Its passes read the capped columns from the stored tables.
     """
-    values = materialize(reduce(DataFrame.unionByName, [
+    values = reduce(DataFrame.unionByName, [
         _stage_values(shipments_before_capping(spark, data_dir), "shipments", SHIPMENT_CAPPED, "before"),
         _stage_values(clean_shipments(spark, data_dir), "shipments", SHIPMENT_CAPPED, "after"),
         _stage_values(stock_before_capping(spark, data_dir), "stock_levels", STOCK_CAPPED, "before"),
         _stage_values(clean_stock_levels(spark, data_dir), "stock_levels", STOCK_CAPPED, "after"),
         _stage_values(plants_before_capping(spark, data_dir), "plants", PLANT_CAPPED, "before"),
         _stage_values(clean_plants(spark, data_dir), "plants", PLANT_CAPPED, "after"),
-    ]))
+    ])
     box = P.box_statistics(values, ["x"], ["table_name", "__column", "stage"])
     return box.select("table_name", F.col("__column").alias("column_name"), "stage",
                       "n", "min", "q1", "median", "q3", "max", "lower_whisker", "upper_whisker", "outlier_count")

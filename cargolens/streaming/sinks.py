@@ -5,7 +5,8 @@ batch is replayed after a failure (the checkpoint had not recorded it yet),
 the replay replaces its own folder instead of adding rows a second time.
 Tables that are replaced as a whole per batch (current state, running
 counts) are written as versions ``<root>/v=<id>``; readers take the newest
-complete version.
+complete version. A large table can write only the buckets that a batch touches;
+readers then take the newest version of each bucket.
 """
 
 from __future__ import annotations
@@ -68,6 +69,19 @@ def read_latest(spark: SparkSession, root: str, schema, before: int | None = Non
     return spark.read.schema(schema).parquet(f"{root}/v={vs[-1]}")
 
 
+def newest_buckets(spark: SparkSession, root: str, before: int | None = None) -> dict[int, str]:
+    """Folder with the newest committed content of each ``bucket`` of a table written in versions of touched buckets."""
+    newest = {}
+    for version in versions(spark, root):
+        if before is None or version < before:
+            p, fs = _fs(spark, f"{root}/v={version}")
+            for st in fs.listStatus(p):
+                name = st.getPath().getName()
+                if name.startswith("bucket="):
+                    newest[int(name[len("bucket="):])] = f"{root}/v={version}/{name}"
+    return newest
+
+
 def run_until_caught_up(stream: DataFrame, batch_fn, checkpoint: str, output_mode: str = "append") -> None:
     """Process everything available now, then stop; the checkpoint makes reruns resume."""
     query = (stream.writeStream.foreachBatch(batch_fn).outputMode(output_mode)

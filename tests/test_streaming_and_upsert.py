@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from cargolens.operators import costs as K
 from cargolens.plans.incremental_jobs import upsert_daily_cost
+from cargolens.sources.schemas import STOCK_CHANGES
 from cargolens.streaming import feeds
+from cargolens.streaming.sinks import newest_buckets
 
 
 def _land(table: pa.Table, folder: str, parts, first: int = 0):
@@ -103,6 +105,28 @@ def test_stock_merge_and_reorder_flag_stream(spark, changes, changes_table):
         assert state[rid].Reorder_Flag == expect_flag
 
 
+def test_stock_merge_writes_only_touched_buckets(spark):
+    work = tempfile.mkdtemp(prefix="cargolens-stream-")
+    land, out = f"{work}/landing", f"{work}/out"
+
+    def arrive(number, *changes):
+        made_up = [(n, r, kind, "P1", "Toys", stock, 5, 0, 1, 0, 1.0, dt.datetime(2024, 1, n)) for n, r, kind, stock in changes]
+        names = [f.name for f in STOCK_CHANGES.fields]
+        table = spark.createDataFrame(made_up, "change_id long, record_id long, change_type string, Warehouse_ID string, Category string, "
+                                      "Stock_On_Hand int, Reorder_Level int, Reorder_Flag int, Avg_Lead_Time_Days int, Stockout_Days int, "
+                                      "Carrying_Cost_Per_Unit double, changed_at timestamp").select(*names)
+        table.coalesce(1).write.mode("append").parquet(land)
+        rows = feeds.stock_changes_merge(spark, land, out, records_per_bucket=10).collect()
+        return {r.record_id: (r.Stock_On_Hand, r.Reorder_Flag) for r in rows}, newest_buckets(spark, f"{out}/records")
+
+    first, before = arrive(0, (1, 3, "insert", 9), (2, 14, "insert", 4), (3, 27, "update", 8))
+    assert first == {3: (9, 0), 14: (4, 1)}
+    second, after = arrive(1, (4, 15, "insert", 7), (5, 14, "update", 6))
+    assert second == {3: (9, 0), 14: (6, 0), 15: (7, 0)}
+    assert {b for b in after if after[b] != before.get(b)} == {1}
+    assert arrive(2, (6, 27, "insert", 1))[0] == second | {27: (1, 1)}
+
+
 def test_daily_cost_upsert_replaces_only_requested_days(spark):
     plants = spark.createDataFrame([("W1", 100.0), ("W2", 50.0)], "Warehouse_ID string, Operational_Cost_Per_Day double")
     stock = spark.createDataFrame([("W1", 2.0, 0.5)], "Warehouse_ID string, Stock_On_Hand double, "
