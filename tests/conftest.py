@@ -5,13 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from cargolens.session import build_session
 
-RAW_TABLES = ["plants", "shipments", "stock_levels", "shipment_feed", "stock_changes", "cost_run_requests"]
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -28,11 +25,3 @@ def spark():
 def test_data_dir():
     """Folder holding sf0.001, sf0.01, sf0.1 and odd (from TEST_DATA_DIR)."""
     return os.environ["TEST_DATA_DIR"]
-
-
-def duckdb_over(data_dir: str):
-    """DuckDB connection with the raw tables of ``data_dir`` registered as views."""
-    con = duckdb.connect()
-    for t in RAW_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    return con
