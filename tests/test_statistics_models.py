@@ -207,3 +207,10 @@ def test_knn_with_many_features_matches_brute_force(spark):
         mine = got[got.__qid == q].sort_values(["__dist", "__val"])
         assert mine.__dist.to_numpy() == pytest.approx(dist[best])
         assert mine.__val.tolist() == yv[best].tolist()
+    whole = M.search_all(train, queries, names, "y", ["__qid"], k=5).toPandas().set_index("__qid").__vals
+    assert len(whole) == len(te)
+    for q in range(len(te)):
+        dist = ((tr - te[q]) ** 2).sum(1)
+        assert whole[q].tolist() == yv[np.lexsort((yv, dist))[:5]].tolist()
+    none = M.search_all(train.limit(0), queries, names, "y", ["__qid"]).toPandas()
+    assert len(none) == len(te) and none.__vals.map(len).sum() == 0
