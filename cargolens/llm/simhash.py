@@ -7,7 +7,7 @@ blocks finds all close pairs; the Hamming distance is then checked.
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import combinations, count
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +55,13 @@ def block_keys(fp: Column, max_bits: int, blocks: int) -> Column:
                      for n, chosen in enumerate(combinations(range(blocks), blocks - max_bits))])
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, blocks: int = 6) -> DataFrame:
+def block_count(fingerprints: int, max_bits: int, per_bucket: int = 256) -> int:
+    """Fewest blocks, from ``max_bits + 2``, whose keys have so many bits that chance fills a bucket with few rows."""
+    return next(n for n in count(max_bits + 2)
+                if fingerprints >> 64 // n * (n - max_bits) <= per_bucket or n == 64)
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, blocks: int | None = None) -> DataFrame:
     """Fingerprint and group of every document; links are chained into groups.
 
     Returns one row per row of ``docs``: its row key over ``doc_id`` and ``text``, ``doc_id``,
@@ -63,12 +69,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
     group). Equal fingerprints are compared once, so copies cost nothing extra. Texts without words
     have fingerprint 0 and are linked like any other. A null doc_id stands for a group only if
     all its ids are null. More ``blocks`` mean fewer chance meetings and more keys; every setting
-    finds the same groups.
+    finds the same groups. By default they follow from the number of different fingerprints.
     """
     rows = written(docs.select(*row_key("doc_id", "text"), "doc_id",
                                fingerprints(F.col("text"), shingle_words).alias("node")), "simhash")
     lead = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", *ROW_KEY)
     distinct = written(rows.groupBy("node").agg(F.min(lead).alias("lead")), "simhash")
+    blocks = blocks or block_count(distinct.count(), max_bits)
     members = distinct.select("node", F.explode(block_keys(F.col("node"), max_bits, blocks)).alias("bucket"))
     groups = components(link_buckets(
         members, lambda cell: cell["node"].to_numpy().view(np.uint64),

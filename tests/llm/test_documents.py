@@ -106,12 +106,17 @@ def test_near_duplicates_match_all_pairs(docs):
         least[g].append(r.doc_id)
     least = {g: min((i for i in ids if i is not None), default=None) for g, ids in least.items()}
     expected = Counter((r.doc_id, f"{p:016x}", least[g]) for r, p, g in zip(rows, prints, group))
-    found = simhash.near_duplicates(docs)
-    assert Counter((r.doc_id, r.fingerprint, r.component_id) for r in found.collect()) == expected
+    for blocks in (7, None):
+        found = simhash.near_duplicates(docs, blocks=blocks)
+        assert Counter((r.doc_id, r.fingerprint, r.component_id) for r in found.collect()) == expected
     firsts = found.where("first").dropDuplicates(["row_a", "row_b"])
     assert firsts.count() == len(least)
 
 
+def test_blocks_grow_with_the_fingerprints():
+    assert [simhash.block_count(10 ** n, 4) for n in (0, 6, 8, 9, 10, 11)] == [6, 6, 6, 7, 7, 8]
+
+
 def test_shards_are_even_gapless_and_grow_into_the_new_one(docs):
     got = sharding.shard_rows(docs, 8).collect()
     assert Counter((r.doc_id, r.size, r.text_crc32) for r in got) == Counter(
