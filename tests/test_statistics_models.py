@@ -142,6 +142,15 @@ def test_knn_handles_repeated_rows_ties_and_missing_features(spark):
         assert mine.__val.tolist() == v[best].tolist()
 
 
+def test_knn_regression_searches_every_row_of_a_large_table(spark):
+    n = 1_200_000
+    value = (F.col("x") * 7919 % 1000).cast("double").alias("y")
+    train = spark.range(n).select(F.col("id").alias("x"), value)
+    test = spark.range(40).select((F.col("id") * 29_989 + 2.25).alias("x"), F.col("id").cast("double").alias("y"))
+    got = {r.actual: r.predicted for r in M.knn_regression_report(train, test, ["x"], "y", 5).collect()}
+    assert got == {i: sum((i * 29_989 + j) * 7919 % 1000 for j in range(5)) / 5 for i in range(40)}
+
+
 def test_roc_and_auc_count_ties_half(spark):
     labels = [1, 0, 1, 0, 1, 0, 0, 1]
     scores = [0.9, 0.9, 0.7, 0.5, 0.5, 0.2, 0.1, 0.8]
