@@ -4,15 +4,17 @@ Each source gets a share of the total size by its weight, but never more than
 ``max_epochs`` times what it holds; what a capped source cannot take is shared among the
 others. Every source is then taken in complete epochs, and the rest of its target is
 filled by weighted sampling without replacement (Efraimidis and Spirakis): each document
-draws an exponential key divided by its quality weight, and the documents with the
-smallest keys are taken until their running size reaches the rest.
+draws an exponential key divided by its quality weight, and in the order of their keys all
+documents are taken that still fit into the rest.
 
-Everything is DataFrame expressions. Running sums are split into buckets of the key, so a
-source that holds most of the corpus is summed by many tasks.
+Running sums are split into buckets of the key, so a source that holds most of the corpus is
+summed by many tasks. Only the bucket in which a document doesn't fit is gone through one by one.
 """
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,6 +59,55 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_e
                     F.least("cap", F.coalesce(F.col("level") * F.col("weight"), F.col("cap"))).alias("target")))
 
 
+def _fill(drawn: DataFrame) -> DataFrame:
+    """``drawn`` with ``sampled``: in key order, each document that fits into what is left of its source's ``rest``.
+
+    Every pass sums the buckets of the documents that still fit. Those before the first bucket that is too large are
+    taken whole, and that bucket is gone through document by document. What is left then is so small that few later
+    documents fit, so a few passes do.
+    """
+    same = F.col("source").eqNullSafe(F.col("of"))
+    fits = (F.col("size") > 0) & (F.col("size") <= F.col("gap"))
+
+    def walk(state: Column, doc: Column) -> Column:
+        """``turns`` has the places at which taking begins or ends."""
+        take = doc["size"] <= state["left"]
+        return F.struct(F.when(take, state["left"] - doc["size"]).otherwise(state["left"]).alias("left"), take.alias("taking"),
+                        F.when(take != state["taking"], F.concat(state["turns"], F.array(doc["nth"])))
+                        .otherwise(state["turns"]).alias("turns"))
+
+    open_ = drawn.groupBy(F.col("source").alias("of")).agg(F.lit(-1).cast("long").alias("after"), F.max("rest").alias("gap"))
+    passes = []
+    while not passes or not open_.isEmpty():
+        held = (drawn.join(open_, same).where(fits & (F.col("bucket") > F.col("after")))
+                .groupBy("of", "after", "gap", "bucket").agg(F.sum("size").alias("held"))
+                .withColumn("reach", F.sum("held").over(Window.partitionBy("of").orderBy("bucket"))))
+        over = F.col("reach") > F.col("gap")
+        step = written(held.groupBy("of", "after", "gap").agg(
+            F.min(F.when(over, F.col("bucket"))).alias("stop"),
+            (F.col("gap") - F.coalesce(F.max(F.when(~over, F.col("reach"))), F.lit(0))).alias("left")), "mix")
+        start = F.struct("left", F.lit(False).alias("taking"), F.array().cast("array<int>").alias("turns"))
+        walked = written(drawn.join(step, same & (F.col("bucket") == F.col("stop"))).where(fits)
+                         .groupBy("of", "after", "gap", "stop", "left")
+                         .agg(F.sort_array(F.collect_list(F.struct("nth", "size"))).alias("docs"))
+                         .select("of", "after", "gap", "stop", F.aggregate("docs", start, walk).alias("end")), "mix")
+        passes += [step.where("stop is null").select("of", "after", "gap", F.lit(None).cast("long").alias("stop"),
+                                                     F.lit(None).cast("array<int>").alias("turns")),
+                   walked.select("of", "after", "gap", "stop", "end.turns")]
+        open_ = walked.select("of", F.col("stop").alias("after"), F.col("end.left").alias("gap"))
+
+    spans = (functools.reduce(DataFrame.unionAll, passes).groupBy("of")
+             .agg(F.collect_list(F.struct("after", "gap", "stop", "turns")).alias("spans")))
+
+    def taken(span: Column) -> Column:
+        whole = (F.col("bucket") > span["after"]) & (span["stop"].isNull() | (F.col("bucket") < span["stop"]))
+        turns = F.size(F.filter(span["turns"], lambda place: place <= F.col("nth")))
+        return (F.col("size") <= span["gap"]) & (whole | ((F.col("bucket") == span["stop"]) & (turns % 2 == 1)))
+
+    return written(drawn.join(spans, same, "left").withColumn(
+        "sampled", F.coalesce((F.col("size") > 0) & F.exists("spans", taken), F.lit(False))).drop("of", "spans"), "mix")
+
+
 def mix_sources(docs: DataFrame, size: Column, quality: Column, weights: tuple[int, ...] = (1, 2, 3),
                 max_epochs: int = 3, seed: int = 7) -> DataFrame:
     """How often each document is taken so that every source comes near its target.
@@ -79,18 +130,9 @@ def mix_sources(docs: DataFrame, size: Column, quality: Column, weights: tuple[i
                .withColumnRenamed("source", "of"))
     buckets = rows.count() // ROWS_PER_BUCKET + 1
     rows = rows.withColumn("bucket", F.floor((1 - F.exp(-F.col("key"))) * buckets))
-    starts = (rows.groupBy("source", "bucket").agg(F.sum("size").alias("held"))
-              .select(F.col("source").alias("in"), F.col("bucket").alias("b"), F.coalesce(
-                  F.sum("held").over(Window.partitionBy("source").orderBy("bucket")
-                                     .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("start")))
     along = Window.partitionBy("source", "bucket").orderBy("key", "doc_id", "size")
-    drawn = written(
-        rows.withColumn("nth", F.row_number().over(along))
-        .withColumn("reach", F.sum("size").over(along.rowsBetween(Window.unboundedPreceding, 0)))
-        .join(starts, F.col("source").eqNullSafe(F.col("in")) & (F.col("bucket") == F.col("b")))
-        .join(targets, F.col("source").eqNullSafe(F.col("of")))
-        .withColumn("sampled", (F.col("size") > 0) & (F.col("start") + F.col("reach") <= F.col("rest")))
-        .drop("in", "b", "of", "start", "reach"), "mix")
+    drawn = _fill(written(rows.withColumn("nth", F.row_number().over(along))
+                          .join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of"), "mix"))
 
     # One more document per source may bring it nearer to its target than the sample alone.
     gaps = (drawn.groupBy("source", "rest").agg(F.sum(F.when(F.col("sampled"), F.col("size")).otherwise(0)).alias("got"))

@@ -160,6 +160,22 @@ def test_mix_comes_near_its_targets_and_repeats(docs):
         assert abs(taken[source] - wanted) <= max(20, 0.02 * wanted) or size[source] > 30_000
 
 
+def test_mix_goes_on_after_a_document_that_does_not_fit(spark, monkeypatch):
+    """Sources a, c, e, g hold 1000 documents of size 500 and one of 500,000; their target is 400,000."""
+    rows = [(i, str(i), s, 500 if s in "aceg" else 1000) for s in "abcdefgh" for i in range(1000)]
+    rows += [(1000, "long", s, 500_000) for s in "aceg"]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, held long")
+    runs = []
+    for rows_per_bucket in (5_000, 40):
+        monkeypatch.setattr(mixing, "ROWS_PER_BUCKET", rows_per_bucket)
+        runs.append(mixing.mix_sources(docs, F.col("held"), F.lit(1.0), weights=(1, 4)).collect())
+    assert Counter(runs[0]) == Counter(runs[1])
+    taken = Counter()
+    for r in runs[0]:
+        taken[r.source] += r.copies * r.size
+    assert [taken[s] for s in "aceg"] == pytest.approx([400_000] * 4, abs=250)
+
+
 def test_packing_round_trip(docs):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
