@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargolens.llm import (embedding_dedup, exact_dedup, line_dedup, mixing, packing, sharding, simhash, token_counts,
-                           toxicity)
+from cargolens.llm import (collocations, embedding_dedup, exact_dedup, language_id, line_dedup, mixing, packing, sharding,
+                           simhash, source_divergence, token_counts, toxicity)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,3 +67,21 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token pieces of every document, packed into training sequences of 2048 tokens."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return packing.pack_documents(_table(spark, data_dir, "documents"), ranks)
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the word use of each source departs from the other sources of its language, and its telling words."""
+    return source_divergence.audit_sources(_table(spark, data_dir, "documents"))
+
+
+def best_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.mine_phrases(_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from four fifths of the labelled ones; the others show how well it works."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    docs = _table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    model = language_id.train_languages(docs.where("not held_out").select("text", "lang"))
+    return language_id.identify_languages(docs, model).select("doc.doc_id", "doc.held_out", "lang_pred", "score")
