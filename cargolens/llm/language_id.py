@@ -18,10 +18,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cargolens.llm.batches import bounded
+
 #: Phrases end here at the latest, so that long texts are parsed in parallel pieces.
 PIECE = 1024
 #: Labelled text is drawn in pieces of this many characters, from many documents.
 DRAWN = 512
+#: Texts are parsed in groups of about this size, each character of which takes some 30 bytes of memory.
+BYTES_AT_ONCE = 4 << 20
 UNKNOWN = "und"
 
 _SPACED = np.array([code if chr(code).isalpha() else 32 for code in range(128)])
@@ -133,7 +137,7 @@ def _joined(moves: pa.Table) -> LanguageModel:
     """One table of all automata; state 0 is shared and starts phrases."""
     languages = sorted(moves["lang"].unique().to_pylist())
     seen = np.unique(moves["symbol"].to_numpy())
-    code = np.full(256, len(seen))
+    code = np.full(256, len(seen), np.int32)
     code[seen] = np.arange(len(seen))
     width, parts, starts, bits, first = len(seen) + 1, [], [], [], 0
     for language in languages:
@@ -179,6 +183,12 @@ def language(text: Column, model: LanguageModel) -> Column:
     """
     @F.arrow_udf("struct<lang: string, score: double>")
     def best(texts: pa.Array) -> pa.Array:
+        pieces = bounded([pa.RecordBatch.from_arrays([texts], ["text"])], limit=BYTES_AT_ONCE)
+        return pa.concat_arrays([pa.array([], kind), *[judged(piece["text"]) for piece in pieces]])
+
+    kind = pa.struct({"lang": pa.string(), "score": pa.float64()})
+
+    def judged(texts: pa.Array) -> pa.Array:
         named = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
         if not model.languages:
             named[:] = False
