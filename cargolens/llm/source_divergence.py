@@ -1,25 +1,21 @@
 """Audit how far the word use of each source departs from the other sources of its language.
 
-Documents become sparse count vectors over the words of their language that enough documents use
-(Spark's ``CountVectorizer``). Their sums by source give each source's word shares, and the shares of two sources are
-compared word by word. Words that a source lacks all have the same smoothed share, so only words that both
-sources use are visited as pairs; the others follow from how often each count occurs.
+Documents become sparse count vectors over the words of their language that enough documents use. Sums of
+these vectors by source give each source's word shares, and the shares of two sources are compared word by
+word. Words that a source lacks all have the same smoothed share, so only words that both sources use are
+visited as pairs; the others follow from how often each count occurs.
 
-The vocabulary can outgrow the driver, which fits it. So words are dealt into parts by their hash, and one
-part after another gets its own ``CountVectorizer``; each text is split into words twice, however many parts there are.
+The steps are those of Spark's ``CountVectorizer`` without a limit to the vocabulary. That class collects the
+vocabulary on the driver and sends it to every task, which a large corpus outgrows, so here it stays a table.
 """
 
 from __future__ import annotations
 
-import functools
-import math
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,59 +24,38 @@ from cargolens.llm.tables import written
 
 SHARE = 1_000_000_000
 NOT_LETTERS = byte_set((0x00, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
-#: Between language and word. Words hold no ASCII characters but letters, so the last one parts them.
-MARK = "|"
 
 
-def _batch_words(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
-    """Words of a batch with their language in front, and the row that each is from."""
-    words, row, _ = split_texts(pc.ascii_lower(batch["text"]), NOT_LETTERS)
-    return pc.binary_join_element_wise(batch["lang"].take(pa.array(row)), words, MARK), row
+def count_vectors(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """Sparse vectors of all texts: the words, and (row, word, count) of each entry."""
+    words, row, _ = split_texts(pc.ascii_lower(texts), NOT_LETTERS)
+    coded = words.dictionary_encode()
+    entry, n = np.unique(row * len(coded.dictionary) + coded.indices.to_numpy(), return_counts=True)
+    return coded.dictionary, *np.divmod(entry, max(1, len(coded.dictionary))), n
 
 
-def _different_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _vector_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums of the documents' vectors by language and source: occurrences and documents of each word."""
     for batch in bounded(batches):
-        yield pa.RecordBatch.from_arrays([_batch_words(batch)[0].unique()], ["word"])
-
-
-def word_lists(docs: DataFrame, parts: int) -> DataFrame:
-    """Each document's words as one list for each ``part`` of the vocabulary that it uses."""
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches):
-            words, row = _batch_words(batch)
-            if not len(words):
-                continue
-            place = row
-            if parts > 1:
-                coded = words.dictionary_encode()
-                part = np.array([zlib.crc32(word.encode()) % parts for word in coded.dictionary.to_pylist()])
-                place = row * parts + part[coded.indices.to_numpy()]
-                order = np.argsort(place, kind="stable")
-                place, words = place[order], words.take(pa.array(order))
-            starts = np.flatnonzero(np.diff(place, prepend=-1))
-            lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(place)), pa.int32()), words)
-            yield pa.RecordBatch.from_arrays([batch["source"].take(pa.array(place[starts] // parts)),
-                                              pa.array(place[starts] % parts), lists], ["source", "part", "words"])
-
-    return docs.mapInArrow(split, "source string, part long, words array<string>")
-
-
-def count_words(lists: DataFrame, min_docs: int) -> DataFrame:
-    """Occurrences (``n``) of each kept word in each source, from the documents' exact sparse vectors."""
-    spark = lists.sparkSession
-    # CountVectorizer refuses an empty vocabulary, so a word of no language is always in it.
-    always = spark.range(min_docs).select(F.array(F.lit(MARK)).alias("words"))
-    fitted = CountVectorizer(inputCol="words", outputCol="vector", minDF=min_docs, vocabSize=2**31 - 1).fit(
-        lists.select("words").unionAll(always))
-    vectors = fitted.transform(lists).select("source", F.unwrap_udt("vector").alias("vector"))
-    vocabulary = fitted.vocabulary
-    names = pa.table({"index": pa.array(range(len(vocabulary)), pa.int32()), "word": vocabulary})
-    sums = (vectors.select("source", F.explode(F.arrays_zip("vector.indices", "vector.values")).alias("at"))
-            .groupBy("source", F.col("at.indices").alias("index")).agg(F.sum(F.col("at.values").cast("long")).alias("n")))
-    named = sums.join(spark.createDataFrame(names), "index")
-    return named.select(F.regexp_extract("word", r"(?s)^(.*)\|", 1).alias("lang"), "source",
-                        F.substring_index("word", MARK, -1).alias("word"), "n")
+        words, row, word, n = count_vectors(batch["text"])
+        lang, source = batch["lang"].dictionary_encode(), batch["source"].dictionary_encode()
+        group = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
+        key, of, docs = np.unique(group[row] * len(words) + word, return_inverse=True, return_counts=True)
+        group, word = np.divmod(key, max(1, len(words)))
+        lang_at, source_at = np.divmod(group, len(source.dictionary))
+        yield pa.RecordBatch.from_arrays([
+            lang.dictionary.take(pa.array(lang_at)), source.dictionary.take(pa.array(source_at)), words.take(pa.array(word)),
+            pa.array(np.bincount(of, n, len(key)).astype(np.int64)), pa.array(docs)], ["lang", "source", "word", "n", "docs"])
+
+
+def count_words(docs: DataFrame, min_docs: int) -> DataFrame:
+    """Occurrences ``n`` of each word in each source, and ``word_n`` in its language, if ``min_docs`` documents there use it."""
+    found = docs.select("text", "lang", "source").mapInArrow(
+        _vector_sums, "lang string, source string, word string, n long, docs long")
+    in_lang = Window.partitionBy("lang", "word")
+    return (found.groupBy("lang", "source", "word").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+            .withColumn("word_n", F.sum("n").over(in_lang)).withColumn("docs", F.sum("docs").over(in_lang))
+            .where(F.col("docs") >= min_docs).drop("docs"))
 
 
 def _share(n: Column | int, total: Column, words: Column) -> Column:
@@ -138,7 +113,7 @@ def _ranked(found: DataFrame) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(order))
 
 
-def audit_sources(docs: DataFrame, min_docs: int = 3, top: int = 200, words_per_fit: int = 2_000_000) -> DataFrame:
+def audit_sources(docs: DataFrame, min_docs: int = 3, top: int = 200) -> DataFrame:
     """Distances between the sources of each language, and the words that set each source apart.
 
     Reads ``text``, ``lang`` and ``source``; nulls count as empty, and every row is a document. Words are
@@ -147,19 +122,10 @@ def audit_sources(docs: DataFrame, min_docs: int = 3, top: int = 200, words_per_
 
     Returns lang, source, part, item, value and rank (by value, then item). Part ``pair`` has every other source of the
     language, with the sum of floor((p - q)^2 / q) over all kept words, q being the other source's share. Part ``term``
-    has the ``top`` words that the source uses more than its language does. ``words_per_fit`` bounds the
-    vocabulary that the driver holds at a time; the result doesn't depend on it.
+    has the ``top`` words that the source uses more than its language does.
     """
     docs = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("text", "lang", "source")])
-    distinct = docs.mapInArrow(_different_words, "word string").agg(F.approx_count_distinct("word")).first()[0]
-    parts = max(1, math.ceil(1.1 * distinct / words_per_fit))
-    lists = word_lists(docs, parts)
-    if parts > 1:
-        lists = written(lists.sortWithinPartitions("part"), "word-lists")  # so a fit reads little of the other parts
-    counts = functools.reduce(DataFrame.unionAll, [count_words(lists.where(F.col("part") == part), min_docs)
-                                                   for part in range(parts)])
-    counts = written(counts, "word-counts")
-
+    counts = written(count_words(docs, min_docs), "word-counts")
     groups = written(_source_groups(docs, counts), "source-groups")
     return _source_pairs(counts, groups).unionByName(_telling_words(counts, groups, top)).select(
         "lang", "source", "part", "item", "value", "rank")
@@ -167,7 +133,7 @@ def audit_sources(docs: DataFrame, min_docs: int = 3, top: int = 200, words_per_
 
 def _source_groups(docs: DataFrame, counts: DataFrame) -> DataFrame:
     """Every occurring language and source, with the totals that shares are taken of."""
-    kept = counts.groupBy("lang", "word").agg(F.sum("n").alias("n")).groupBy("lang").agg(
+    kept = counts.groupBy("lang", "word").agg(F.first("word_n").alias("n")).groupBy("lang").agg(
         F.count("*").alias("words"), F.sum("n").alias("lang_n"))
     sums = counts.groupBy("lang", "source").agg(F.sum("n").alias("source_n"))
     groups = (docs.select("lang", "source").distinct().join(sums, ["lang", "source"], "left").join(kept, "lang", "left")
@@ -198,8 +164,7 @@ def _source_pairs(counts: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _telling_words(counts: DataFrame, groups: DataFrame, top: int) -> DataFrame:
     """The first ``top`` words of each source by how far its share exceeds that of the language."""
-    in_lang = counts.groupBy("lang", "word").agg(F.sum("n").alias("word_n"))
-    used = counts.join(in_lang, ["lang", "word"]).join(groups, ["lang", "source"])
+    used = counts.join(groups, ["lang", "source"])
     p, q = (_share(F.col(n), F.col(total), F.col("words")) for n, total in (("n", "source_n"), ("word_n", "lang_n")))
     above = used.select("lang", "source", F.col("word").alias("item"), p.alias("p"), q.alias("q")).where("p > q")
     found = _ranked(above.select("lang", "source", "item", _distance(F.col("p"), F.col("q")).alias("value")))

@@ -40,9 +40,8 @@ def test_phrase_counts_beyond_64_bits(spark):
     assert one.select(collocations._floor_score("a", "l", "r")).first()[0] == 10**6 // 6
 
 
-@pytest.mark.parametrize("words_per_fit", [2_000_000, 20])
-def test_source_audit_equals_a_plain_one(talk, words_per_fit):
-    found = source_divergence.audit_sources(talk, top=9, words_per_fit=words_per_fit)
+def test_source_audit_equals_a_plain_one(talk):
+    found = source_divergence.audit_sources(talk, top=9)
     rows = [tuple(row) for row in talk.select("text", "lang", "source").collect()]
     assert sorted(map(tuple, found.collect())) == source_audit(rows, 3, 9)
 
