@@ -39,6 +39,7 @@ GRID = 1000
 ACCURACY = 20 * GRID
 MARGIN = 2
 COLLECT_LIMIT = 200_000
+BROADCAST_ROWS = 10_000
 
 _GRID_SQL = "array(" + ", ".join(str(i / GRID) for i in range(GRID + 1)) + ")"
 
@@ -82,7 +83,15 @@ def _brackets_frame(spark, values, brackets, group_cols, with_next=False):
         if with_next:
             row += [float(b.next_lo), float(b.next_hi)]
         rows.append(tuple(row))
-    return spark.createDataFrame(rows, StructType(fields))
+    return small_side(spark.createDataFrame(rows, StructType(fields)), len(rows))
+
+
+def small_side(df: DataFrame, size: int) -> DataFrame:
+    """Mark a frame of ``size`` rows made on the driver for broadcasting, unless many groups make it large.
+
+    Left alone, Spark may take the large side for the smaller one and move all values instead.
+    """
+    return F.broadcast(df) if size <= BROADCAST_ROWS else df
 
 
 def _join(values, brackets_df, group_cols):

@@ -8,6 +8,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def varies(x: Column) -> Column:
+    """Whether a column has two different values.
+
+    Its standard deviation doesn't tell: partial results of a constant column can merge into one just above 0.
+    """
+    return F.min(x) < F.max(x)
+
+
 def pearson(x: Column, y: Column) -> Column:
     """Pearson correlation over rows where both sides are present.
 
@@ -17,22 +25,22 @@ def pearson(x: Column, y: Column) -> Column:
     both = x.isNotNull() & y.isNotNull()
     xm, ym = F.when(both, x.cast("double")), F.when(both, y.cast("double"))
     denom = F.stddev_pop(xm) * F.stddev_pop(ym)
-    return F.when(denom > 0, F.try_divide(F.covar_pop(xm, ym), denom))
+    return F.when(varies(xm) & varies(ym), F.try_divide(F.covar_pop(xm, ym), denom))
 
 
 def population_skewness(x: Column) -> Column:
     """m3 / m2^1.5 (Spark's ``skewness``), null when undefined."""
-    return F.when(F.stddev_pop(x) > 0, F.skewness(x))
+    return F.when(varies(x), F.skewness(x))
 
 
 def excess_kurtosis(x: Column) -> Column:
     """m4 / m2^2 - 3 (Spark's ``kurtosis``), null when undefined."""
-    return F.when(F.stddev_pop(x) > 0, F.kurtosis(x))
+    return F.when(varies(x), F.kurtosis(x))
 
 
 def sample_std(x: Column) -> Column:
-    """Standard deviation with divisor n - 1; null for fewer than two values."""
-    return F.when(F.count(x) >= 2, F.stddev_samp(x))
+    """Standard deviation with divisor n - 1; null for fewer than two values and exactly 0 for equal ones."""
+    return F.when(F.count(x) >= 2, F.when(varies(x), F.stddev_samp(x)).otherwise(0.0))
 
 
 def normal_upper_tail(z: Column) -> Column:

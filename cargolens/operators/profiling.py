@@ -20,7 +20,7 @@ from pyspark.sql.types import (
 )
 
 from cargolens.functions.exprs import col
-from cargolens.functions.quantiles import exact_quantiles, long_values
+from cargolens.functions.quantiles import exact_quantiles, long_values, small_side
 
 
 def null_profile(df: DataFrame, table_name: str, stage: str) -> DataFrame:
@@ -94,7 +94,7 @@ def box_statistics(df: DataFrame, columns, group_cols=(), factor: float = 1.5) -
     if not rows:
         out_schema = StructType(key_fields + BOX_FIELDS)
         return spark.createDataFrame([], out_schema)
-    fences = spark.createDataFrame(rows, fence_schema)
+    fences = small_side(spark.createDataFrame(rows, fence_schema), len(rows))
     values = long_values(df, columns, group_cols)
     cond = reduce(lambda a, b: a & b, [values[k].eqNullSafe(fences[k]) for k in keys])
     joined = values.join(fences, cond).select(

@@ -282,8 +282,8 @@ def t_test_two_sample(spark: SparkSession, df: DataFrame, name: str, group_col:
     g = col(group_col)
     hi, lo = F.when(g > threshold, x), F.when(g <= threshold, x)
     r = df.where(x.isNotNull()).agg(
-        F.count(hi).alias("n1"), F.avg(hi).alias("m1"), F.var_samp(hi).alias("v1"),
-        F.count(lo).alias("n2"), F.avg(lo).alias("m2"), F.var_samp(lo).alias("v2")).collect()[0]
+        F.count(hi).alias("n1"), F.avg(hi).alias("m1"), F.pow(sample_std(hi), 2).alias("v1"),
+        F.count(lo).alias("n2"), F.avg(lo).alias("m2"), F.pow(sample_std(lo), 2).alias("v2")).collect()[0]
     n1, n2 = r["n1"], r["n2"]
     t = p = None
     if n1 > 0 and n2 > 0 and n1 + n2 > 2:

@@ -115,7 +115,7 @@ def null_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.null_ranking(ml_base(spark, data_dir))
 
 
-def _regression_inputs(spark: SparkSession, data_dir: str):
+def regression_inputs(spark: SparkSession, data_dir: str):
     """Prepared regression features (x0..xN, __target; written) and their metadata."""
     ws = workspace(spark, data_dir)
     base = ml_base(spark, data_dir)
@@ -138,13 +138,13 @@ def _regression_meta(base: DataFrame) -> dict:
 
 def cost_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of every prepared feature with shipment cost; the five strongest selected."""
-    _, meta = _regression_inputs(spark, data_dir)
+    _, meta = regression_inputs(spark, data_dir)
     return M.correlations_frame(spark, [tuple(x) for x in meta["correlations"]], meta["selected"])
 
 
 def cost_linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares model of shipment cost on the five selected features, with test errors."""
-    feats, meta = _regression_inputs(spark, data_dir)
+    feats, meta = regression_inputs(spark, data_dir)
     train, test = M.split(feats, 0.2, 42)
     report = M.linear_regression_report(spark, train, test, meta["selected_columns"], "__target")
     names = dict(zip(meta["selected_columns"], meta["selected"]))
@@ -155,7 +155,7 @@ def cost_linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_knn_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-nearest-neighbour prediction of shipment cost on the selected features."""
-    feats, meta = _regression_inputs(spark, data_dir)
+    feats, meta = regression_inputs(spark, data_dir)
     train, test = M.split(feats, 0.2, 42)
     return M.knn_regression_report(train, test, meta["selected_columns"], "__target", 5)
 
