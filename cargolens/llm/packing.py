@@ -24,6 +24,8 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, Str
 
 #: How a byte-level vocabulary of this kind splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The vocabulary's only special token; where a text holds it, it is one token.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 WORDS_KEPT = 500_000
 
 
@@ -72,12 +74,12 @@ class TokenBytes:
 
     def __init__(self, ranks: bytes):
         pairs = (line.split() for line in ranks.splitlines() if line)
-        self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, special_tokens={},
+        self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, special_tokens=SPECIAL_TOKENS,
                                           mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs})
         self.words: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
 
     def __call__(self, text: str) -> bytes:
         # A single space after a non-space always starts a new token, so such texts can be
@@ -101,8 +103,8 @@ def pack_documents(docs: DataFrame, ranks_path: str, capacity: int = 2048, end_i
     """Pieces of all documents with their place in sequences of at most ``capacity`` tokens.
 
     ``ranks_path`` is a byte-level vocabulary as ranks (a line per token: base64, number), read by
-    the driver. Every document ends with ``end_id``; a null or empty text is that token alone. Text that
-    looks like a special token is ordinary text. Returns ``doc_id``, ``start``, ``length``, ``ids_crc32``,
+    the driver. Every document ends with ``end_id``; a null or empty text is that token alone. A
+    special token in a text keeps its one id. Returns ``doc_id``, ``start``, ``length``, ``ids_crc32``,
     ``doc_tokens``, ``sequence_id`` and ``offset`` per piece, and the token ids (``ids``) if asked. Each task packs the
     documents it reads, so nothing is shuffled; sequence numbers are unique but not
     consecutive.
