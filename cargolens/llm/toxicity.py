@@ -95,7 +95,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, m
     The labels only say whether a document is toxic. How severe a toxic one is follows from how many of the
     telling features it uses: up to the median is grade 1, more is grade 2. Of each class, up to half of
     ``max_rows`` labelled documents are drawn by a hash of their id; the fit then takes a few MB on the
-    driver, whatever the size of the corpus. Labels that are null, or whose document is missing, are ignored.
+    driver, whatever the size of the corpus. Of the features that tell the classes apart, the ``max_features`` with the
+    highest chi-square values are used. Labels that are null, or whose document is missing, are ignored.
     Without both classes, the model finds nothing toxic.
     """
     labels = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic")
@@ -104,7 +105,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, m
         return OrdinalModel({}, [30.0, 31.0])
     draw = F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(1 << 20)) / float(1 << 20)
     share = F.when(F.col("toxic") == 1, max_rows / 2 / held[1]).otherwise(max_rows / 2 / held[0])
-    sample = F.broadcast(labels.where(draw < share).limit(max_rows))  # bounded by max_rows
+    sample = F.broadcast(labels.where(draw < share))  # about max_rows, whatever the size of the corpus
     rows = written(docs.select("doc_id", "text").join(sample, "doc_id").select(
         "doc_id", "toxic", text_features("text").alias("features")), "toxicity")
 
