@@ -90,11 +90,11 @@ class LineRuns:
         if level + 1 == len(self.levels):
             self.levels.append([])
         self.levels[level + 1].append(merged.where(F.col("docs") < self.min_docs))
-        self.settled = written(self.settled.unionAll(merged.where(F.col("docs") >= self.min_docs).select("line"))
-                               .coalesce(8), "lines")
+        self.settled = written(self.settled.unionAll(merged.where(F.col("docs") >= self.min_docs).select("line")),
+                               "lines")
 
 
-def drop_shared_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, batches: int = 2) -> DataFrame:
+def drop_shared_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, batches: int = 8) -> DataFrame:
     """Drop every line whose key occurs in at least ``min_docs`` documents.
 
     Returns all columns of ``docs`` in the struct ``doc``, with ``kept_text``, ``n_lines`` (before

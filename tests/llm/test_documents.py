@@ -68,6 +68,17 @@ def test_exact_groups_keep_the_largest_id(docs):
     assert kept.count() == len(same)
 
 
+def test_frequent_lines_settle_before_the_last_batch(spark):
+    """A line in two documents of every batch is counted until it reaches the threshold, and then only looked up."""
+    runs, settled = line_dedup.LineRuns(spark, 5), []
+    for batch in range(8):
+        runs.add(spark.createDataFrame([(b"often",), (b"often",), (b"rare %d" % batch,)], "line binary"))
+        settled.append(runs.settled.count())
+    assert settled == [0, 0, 0, 1, 1, 1, 1, 1]
+    assert [r.line for r in runs.finish().collect()] == [b"often"]
+    assert sum(run.where("line = 'often'").count() for level in runs.levels for run in level) == 0
+
+
 def test_digest_index_forgets_deleted_texts(spark):
     def digests(numbers):
         rows = [(bytearray(hashlib.sha256(str(n).encode()).digest()), n, 1) for n in numbers]
@@ -176,9 +187,17 @@ def test_mix_goes_on_after_a_document_that_does_not_fit(spark, monkeypatch):
     assert [taken[s] for s in "aceg"] == pytest.approx([400_000] * 4, abs=250)
 
 
+def test_special_tokens_in_texts():
+    """Made-up texts that hold the end marker between words, spaces and line ends."""
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    with open(RANKS, "rb") as file:
+        encode = packing.TokenBytes(file.read())
+    for text in ("a<|endoftext|>b", "a <|endoftext|> b", "a  <|endoftext|>  b\n<|endoftext|>", "<|endoftext|><|endoftext|> x <|endof text|>"):
+        assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_round_trip(docs):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     got = packing.pack_documents(docs.where("doc_id is not null").dropDuplicates(["doc_id"]), RANKS, with_ids=True).collect()
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in got:

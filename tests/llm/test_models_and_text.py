@@ -112,3 +112,9 @@ def test_embedding_links_match_brute_force(spark):
 def test_embeddings_empty_table(spark):
     table = spark.createDataFrame([], "vec_id long, embedding array<double>, label int")
     assert embedding_dedup.near_duplicate_vectors(table).isEmpty()
+
+
+def test_training_does_not_depend_on_the_file_layout(spark, test_data_dir):
+    docs, labels = (spark.read.parquet(f"{test_data_dir}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
+    one, other = (toxicity.train_toxicity(docs.repartition(n), labels.repartition(n), max_rows=200) for n in (1, 7))
+    assert one.weights == other.weights and one.thresholds == other.thresholds
