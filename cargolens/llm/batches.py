@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BYTES_PER_PIECE = 4 << 20
+BYTES_PER_PIECE = 2 << 20
 
 
 def bounded(batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = BYTES_PER_PIECE) -> Iterator[pa.RecordBatch]:
