@@ -8,7 +8,6 @@ table, so a batch of texts is parsed against every language at once, a symbol of
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
