@@ -23,8 +23,9 @@ def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of the whole corpus takes from each document, sources weighing 1, 2, 3 in turn."""
-    words = mixing.word_count(F.col("text"))
-    mix = mixing.mix_sources(_table(spark, data_dir, "documents"), words, mixing.prose_quality(F.col("text"), words))
+    docs = _table(spark, data_dir, "documents")
+    quality = mixing.learn_quality(docs, _table(spark, data_dir, "labels"))
+    mix = mixing.mix_sources(docs, mixing.word_count(F.col("text")), quality)
     return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 

@@ -9,19 +9,25 @@ documents are taken that still fit into the rest.
 
 Running sums are split into buckets of the key, so a source that holds most of the corpus is
 summed by many tasks. Only the bucket in which a document doesn't fit is gone through one by one.
+Where a key lies among those of its source follows from the quality weights there, so buckets are about equally full.
 """
 
 from __future__ import annotations
 
 import functools
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargolens.llm.tables import ROW_KEY, row_key, written
 
 WORD = r"[^\x20\x09-\x0D]+"
+#: A word that the next one repeats.
+REPEATED = r"(?<!\S)(\S++)(?=\s++\1(?!\S))"
 ROWS_PER_BUCKET = 5_000
+#: Quality weights count in steps of one twentieth, from one step to 1.
+QUALITY_STEPS = 20
 
 
 def word_count(text: Column) -> Column:
@@ -29,14 +35,38 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def prose_quality(text: Column, words: Column) -> Column:
-    """Weight in (0, 1]: 1 at an ordinary mean word length, less the further from it."""
-    mean = F.length(text) / F.greatest(words, F.lit(1))
-    return F.coalesce(1 / (1 + F.abs(F.log(F.greatest(mean, F.lit(0.5)) / 6))), F.lit(1.0))
+def text_measures(text: Column) -> list[Column]:
+    """Shares that tell junk from prose: symbols and capitals among the characters, repeated words among the words (all ASCII)."""
+    chars = F.greatest(F.length(text), F.lit(1))
+    shares = [F.length(F.regexp_replace(text, others, "")) / chars for others in (r"[^!-/:-@\[-`{-~]+", "[^A-Z]+")]
+    shares.append(F.regexp_count(text, F.lit(REPEATED)) / F.greatest(word_count(text), F.lit(1)))
+    return [F.coalesce(share, F.lit(0.0)) for share in shares]
+
+
+def learn_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> Column:
+    """Expected quality of the column ``text``, by least squares from ``labels`` (``doc_id``, ``quality`` 0 or 1).
+
+    About ``max_rows`` labelled documents at most, drawn by a hash of their id, are measured; only the sums of
+    products of their measures reach the driver. Labels that are null, or whose document is missing, are ignored.
+    Without any, all documents are equally good.
+    """
+    labels = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", "quality")
+    draw = F.pmod(F.xxhash64(F.lit(6), "doc_id"), F.lit(1 << 20)) / float(1 << 20)
+    sample = F.broadcast(labels.where(draw < max_rows / max(1, labels.count())))  # about max_rows, whatever the size of the corpus
+    measures = [F.lit(1.0), *text_measures(F.col("text"))]
+    size = len(measures)
+    known = docs.select("doc_id", "text").join(sample, "doc_id").select(F.array(*measures, F.col("quality").cast("double")).alias("x"))
+    sums = known.agg(*[F.sum(F.col("x")[i] * F.col("x")[j]) for i in range(size) for j in range(size + 1)]).first()
+    if sums[0] is None:
+        return F.lit(1.0)
+    products = np.array(sums, float).reshape(size, size + 1)
+    factors = np.linalg.lstsq(products[:, :size], products[:, size], rcond=1e-9)[0]
+    # Rounded, so that the order of summation doesn't matter.
+    return functools.reduce(Column.__add__, [F.lit(round(float(f), 4)) * m for f, m in zip(factors, measures)])
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_epochs: int = 3) -> DataFrame:
-    """Per source its size and target. ``sizes`` has one row per source (``source``, ``source_size``).
+    """``sizes`` with the ``target`` of each source. It has one row per source (``source``, ``source_size``, others).
 
     Sources in order of their names, null last, get the weights in turn. Filling up by
     weight has a closed form: with sources sorted by cap over weight, those before a certain
@@ -55,7 +85,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_e
             .withColumn("level", left / sharing)
             .withColumn("level", F.first(F.when(F.col("level") <= F.col("full_at"), F.col("level")), True).over(
                 order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-            .select("source", "source_size",
+            .select(*sizes.columns,
                     F.least("cap", F.coalesce(F.col("level") * F.col("weight"), F.col("cap"))).alias("target")))
 
 
@@ -108,6 +138,16 @@ def _fill(drawn: DataFrame) -> DataFrame:
         "sampled", F.coalesce((F.col("size") > 0) & F.exists("spans", taken), F.lit(False))).drop("of", "spans"), "mix")
 
 
+def in_buckets(rows: DataFrame) -> DataFrame:
+    """``rows`` with the ``bucket`` of their ``key``: it rises with the key and holds about ``ROWS_PER_BUCKET`` rows.
+
+    Keys of one quality weight are exponential, so the share of a source's keys below one follows from how many rows
+    have each weight (``weights``).
+    """
+    below = F.aggregate("weights", F.lit(0.0), lambda total, w: total + w["rows"] * (1 - F.exp(-F.col("key") * w["weight"])))
+    return rows.withColumn("bucket", F.floor(below / ROWS_PER_BUCKET)).drop("weights")
+
+
 def mix_sources(docs: DataFrame, size: Column, quality: Column, weights: tuple[int, ...] = (1, 2, 3),
                 max_epochs: int = 3, seed: int = 7) -> DataFrame:
     """How often each document is taken so that every source comes near its target.
@@ -116,23 +156,25 @@ def mix_sources(docs: DataFrame, size: Column, quality: Column, weights: tuple[i
     Returns one row per document: its row key over those three columns, ``doc_id``,
     ``source``, ``size``, ``source_size``, ``target`` and ``copies``. Keys are hashes of the row, so reruns
     agree. A null source is a source of its own; a null or empty text has size 0 and
-    is taken in complete epochs only. An empty table gives an empty result.
+    is taken in complete epochs only. ``quality`` is rounded to twentieths from 0.05 to 1, null counts as 1. An empty
+    table gives an empty result.
     """
     names = ["doc_id", "text", "source"]
-    rows = docs.select(*row_key(*names), "doc_id", "source", size.alias("size"), quality.alias("quality"))
+    steps = F.least(F.greatest(F.round(F.coalesce(quality, F.lit(1.0)) * QUALITY_STEPS), F.lit(1.0)), F.lit(float(QUALITY_STEPS)))
+    rows = docs.select(*row_key(*names), "doc_id", "source", size.alias("size"), (steps / QUALITY_STEPS).alias("weight"))
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *ROW_KEY), 11) + 0.5) / float(2 ** 53)
-    rows = written(rows.withColumn("key", -F.log(draw) / F.greatest("quality", F.lit(1e-3))).drop("quality"), "mix")
+    rows = written(rows.withColumn("key", -F.log(draw) / F.col("weight")), "mix")
 
-    targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_epochs)
+    sizes = (rows.groupBy("source", "weight").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).groupBy("source")
+             .agg(F.sum("size").alias("source_size"), F.sort_array(F.collect_list(F.struct("weight", "rows"))).alias("weights")))
+    targets = source_targets(sizes, weights, max_epochs)
     targets = (targets.withColumn("epochs", F.when(F.col("source_size") > 0,
                                                    F.floor(F.col("target") / F.col("source_size"))).otherwise(0))
                .withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size"))
                .withColumnRenamed("source", "of"))
-    buckets = rows.count() // ROWS_PER_BUCKET + 1
-    rows = rows.withColumn("bucket", F.floor((1 - F.exp(-F.col("key"))) * buckets))
     along = Window.partitionBy("source", "bucket").orderBy("key", "doc_id", "size")
-    drawn = _fill(written(rows.withColumn("nth", F.row_number().over(along))
-                          .join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of"), "mix"))
+    rows = in_buckets(rows.drop("weight").join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of"))
+    drawn = _fill(written(rows.withColumn("nth", F.row_number().over(along)), "mix"))
 
     # One more document per source may bring it nearer to its target than the sample alone.
     gaps = (drawn.groupBy("source", "rest").agg(F.sum(F.when(F.col("sampled"), F.col("size")).otherwise(0)).alias("got"))

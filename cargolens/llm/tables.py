@@ -24,8 +24,12 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
 
 def row_key(*columns: str | Column) -> list[Column]:
-    """128 bits that identify a row by its content; rows equal in ``columns`` are interchangeable."""
-    return [F.xxhash64(*columns).alias(ROW_KEY[0]), F.xxhash64(F.lit(1), *columns).alias(ROW_KEY[1])]
+    """128 bits that identify a row by its content; rows equal in ``columns`` are interchangeable.
+
+    Hashes skip nulls, so which columns are null is hashed as well.
+    """
+    content = [*columns, *[F.isnull(c) for c in columns]]
+    return [F.xxhash64(*content).alias(ROW_KEY[0]), F.xxhash64(F.lit(1), *content).alias(ROW_KEY[1])]
 
 
 def take_rows(docs: DataFrame, taken: DataFrame, *columns: str) -> DataFrame:

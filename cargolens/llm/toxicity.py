@@ -123,7 +123,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 12_000, m
     names = docs.sparkSession.createDataFrame([(f, i) for f, i in number.items()], "feature string, number int")
     present = (rows.select("doc_id", "toxic", F.explode_outer("features").alias("feature"))
                .join(F.broadcast(names), "feature", "left").groupBy("doc_id", "toxic")
-               .agg(F.collect_list("number").alias("numbers")).orderBy("doc_id").collect())
+               .agg(F.sort_array(F.collect_list("number")).alias("numbers")).orderBy("doc_id").collect())
     toxic = np.array([r["toxic"] for r in present])
     telltale = np.array([sum(telling[i]["bad"] for i in r["numbers"]) for r in present])
     grades = toxic + (toxic == 1) * (telltale > np.median(telltale[toxic == 1]))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cargolens.llm import exact_dedup, line_dedup, mixing, packing, sharding, simhash
-from cargolens.llm.tables import take_rows
+from cargolens.llm.tables import row_key, take_rows
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 SPACE = " \t\n\x0b\x0c\r"
@@ -155,7 +155,8 @@ def test_source_targets(spark, sizes, weights, expected):
 
 def test_mix_comes_near_its_targets_and_repeats(docs):
     words = mixing.word_count(F.col("text"))
-    runs = [sorted(map(str, mixing.mix_sources(docs, words, mixing.prose_quality(F.col("text"), words)).collect())) for _ in "ab"]
+    quality = F.when(F.length("text") > 100, 0.9)
+    runs = [sorted(map(str, mixing.mix_sources(docs, words, quality).collect())) for _ in "ab"]
     assert runs[0] == runs[1]
     got = mixing.mix_sources(docs, words, F.lit(1.0)).collect()
     size = Counter()
@@ -187,6 +188,83 @@ def test_mix_goes_on_after_a_document_that_does_not_fit(spark, monkeypatch):
     assert [taken[s] for s in "aceg"] == pytest.approx([400_000] * 4, abs=250)
 
 
+def test_fill_takes_what_still_fits_in_key_order(spark):
+    """Made-up sizes in buckets of 7, each source with a rest of its own."""
+    draw = np.random.default_rng(8)
+    rests = {"a": 900.0, "b": 35.5, "c": 0.0, None: 100_000.0}
+    rows = [(source, i // 7, i % 7 + 1, int(size), rest) for source, rest in rests.items()
+            for i, size in enumerate(draw.choice([0, 1, 5, 20, 20, 300], 200))]
+    expected = set()
+    for source, bucket, nth, size, rest in rows:
+        if 0 < size <= rests[source]:
+            rests[source] -= size
+            expected.add((source, bucket, nth))
+    drawn = spark.createDataFrame(rows, "source string, bucket long, nth int, size long, rest double").repartition(3)
+    got = mixing._fill(drawn).where("sampled").select("source", "bucket", "nth").collect()
+    assert len(got) == len(expected) and set(map(tuple, got)) == expected
+
+
+def test_buckets_are_even_for_any_quality(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "ROWS_PER_BUCKET", 100)
+    weights = [(0.05, 30_000), (0.5, 9_000), (1.0, 1_000)]
+    rows = spark.createDataFrame([(weights,)], "weights array<struct<weight: double, rows: long>>").select(
+        "weights", F.explode("weights").alias("w")).select(
+        "weights", "w.weight", F.explode(F.sequence(F.lit(1), F.col("w.rows"))).alias("id"))
+    rows = rows.withColumn("key", -F.log((F.pmod(F.xxhash64("id", "weight"), F.lit(1 << 40)) + 0.5) / float(1 << 40)) / F.col("weight"))
+    held = mixing.in_buckets(rows).groupBy("bucket").agg(F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high"))
+    held = held.orderBy("bucket").collect()
+    assert len(held) == 400 and max(r.n for r in held) < 200
+    assert all(a.high <= b.low for a, b in zip(held, held[1:]))
+
+
+def test_quality_is_learned_from_labels(spark):
+    """Made-up prose, and the same words repeated, in capitals or among symbols."""
+    draw = np.random.default_rng(4)
+    words = ["amber", "bridge", "copper", "dune", "ember", "forest", "gravel", "harbour"]
+    texts = []
+    for _ in range(60):
+        picked = [words[i] for i in draw.permutation(8)]
+        texts += [(" ".join(picked), 1), (" ".join(w.upper() for w in picked), 0), (" ".join(w + "&&&" for w in picked), 0),
+                  (" ".join([picked[0]] * 8), 0)]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)] + [(None, "x"), (999, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, q) for i, (_, q) in enumerate(texts)] + [(None, 1), (0, None), (5000, 1)], "doc_id long, quality int")
+    quality = mixing.learn_quality(docs, labels)
+    got = {r.doc_id: r.quality for r in docs.select("doc_id", quality.alias("quality")).collect()}
+    good = [got[i] for i, (_, q) in enumerate(texts) if q]
+    assert min(good) > 0.9 and max(got[i] for i, (_, q) in enumerate(texts) if not q) < 0.1
+    assert got[999] is not None
+    assert docs.select(mixing.learn_quality(docs, labels.limit(0)).alias("q")).distinct().collect()[0].q == 1
+
+
+def published_jump_hash(key, buckets):
+    """One key at a time, with whole numbers of 64 bits."""
+    b, j = -1, 0
+    while j < buckets:
+        b = j
+        key = (key * 2862933555777941757 + 1) % 2 ** 64
+        j = int((b + 1) * (2.0 ** 31 / ((key >> 33) + 1)))
+    return b
+
+
+def test_jump_hash_matches_the_published_loop():
+    keys = [0, 1, -1, 2 ** 63 - 1, -2 ** 63, *np.random.default_rng(2).integers(-2 ** 63, 2 ** 63 - 1, 2000).tolist()]
+    for shards in (1, 2, 8, 9, 1000):
+        assert sharding.jump_hash(np.array(keys), shards).tolist() == [published_jump_hash(k % 2 ** 64, shards) for k in keys]
+
+
+def test_written_shards_hold_every_row_once(docs, tmp_path):
+    sharding.write_shards(docs, str(tmp_path / "shards"), 4, files_per_shard=2)
+    back = docs.sparkSession.read.parquet(str(tmp_path / "shards"))
+    placed = {r.doc_id: r.shard for r in sharding.shard_rows(docs, 4).collect()}
+    assert Counter(map(str, back.select(*docs.columns).collect())) == Counter(map(str, docs.collect()))
+    assert all(r.shard == placed[r.doc_id] for r in back.select("doc_id", "shard").collect())
+
+
+def test_row_keys_tell_which_column_is_null(spark):
+    rows = spark.createDataFrame([("a", None), (None, "a"), (None, None), ("a", "a"), ("a", "a")], "text string, source string")
+    assert rows.select(*row_key("text", "source")).distinct().count() == 4
+
+
 def test_special_tokens_in_texts():
     """Made-up texts that hold the end marker between words, spaces and line ends."""
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
