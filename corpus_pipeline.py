@@ -35,8 +35,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources come near their target shares."""
-    words = mixing.word_count(F.col("text"))
-    taken = mixing.mix_sources(docs, words, mixing.prose_quality(F.col("text"), words))
+    quality = mixing.learn_quality(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    taken = mixing.mix_sources(docs, mixing.word_count(F.col("text")), quality)
     copies = taken.groupBy("row_a", "row_b").agg(F.sum("copies").alias("copies")).where("copies > 0")
     return take_rows(docs, copies, "doc_id", "text", "source")
 
