@@ -87,7 +87,7 @@ def _brackets_frame(spark, values, brackets, group_cols, with_next=False):
 
 
 def small_side(df: DataFrame, size: int) -> DataFrame:
-    """Mark a frame of ``size`` rows made on the driver for broadcasting, unless many groups make it large.
+    """Mark a frame of ``size`` rows for broadcasting, unless many groups make it large.
 
     Left alone, Spark may take the large side for the smaller one and move all values instead.
     """
@@ -106,8 +106,8 @@ def exact_quantiles(df: DataFrame, columns, probs, group_cols=(),
                     collect_limit: int = COLLECT_LIMIT) -> dict:
     """Exact type-7 quantiles of ``columns`` (per group) at ``probs``.
 
-    Returns ``{(group values..., column): {"n": n, "min": .., "max": .., p: value}}``
-    for every (group, column) with at least one non-null value; columns
+    Returns ``{(group values..., column): {"n": n, "min": .., "max": .., p: value, "around": {p: (below, above, part)}}}``
+    with the values next to each quantile and how far it lies between them, for every (group, column) with at least one non-null value; columns
     without values are absent (callers treat their quantiles as null).
     """
     spark = df.sparkSession
@@ -121,7 +121,7 @@ def exact_quantiles(df: DataFrame, columns, probs, group_cols=(),
     for row in stats:
         key = tuple(row[k] for k in keys)
         n = row["n"]
-        result[key] = {"n": n, "min": row["mn"], "max": row["mx"]}
+        result[key] = {"n": n, "min": row["mn"], "max": row["mx"], "around": {}}
         ranks = set()
         for p in probs:
             pos = p * (n - 1)
@@ -135,11 +135,15 @@ def exact_quantiles(df: DataFrame, columns, probs, group_cols=(),
             pos = p * (n - 1)
             v1 = found[(key, int(math.floor(pos)) + 1)]
             v2 = found[(key, int(math.ceil(pos)) + 1)]
-            frac = pos - math.floor(pos)
-            entry[p] = v1 if frac == 0 or v1 == v2 else v1 + frac * (v2 - v1)
+            entry["around"][p] = v1, v2, pos - math.floor(pos)
+            entry[p] = between(*entry["around"][p])
     return result
 
 
+def between(below: float, above: float, part: float) -> float:
+    return below if part == 0 or below == above else below + part * (above - below)
+
+
 def _select(spark, values, brackets, group_cols, collect_limit):
     found = {}
     pending = []

@@ -6,7 +6,8 @@ order keys (written once to the shared folder, so every later pass sees the
 same partitions), computes per-partition totals (one row per partition), turns
 them into offsets with a window over those few rows, and adds a running sum
 inside each partition. ``rank_by`` applies it to the distinct sort keys with
-their row counts and joins the ranks back to the rows.
+their row counts and joins the ranks back to the rows; few ranks are broadcast, so
+the rows stay where they are.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cargolens.functions.quantiles import small_side
 from cargolens.session import materialize, shuffle_partitions
 
 
@@ -66,6 +68,7 @@ def rank_by(df: DataFrame, order, rank_col: str = "rank") -> DataFrame:
     ranked = cumulative_sums(keys, order, ["__n"], "__pos")
     ranked = ranked.select(*[F.col(f"`{n}`").alias(f"__k{i}") for i, n in enumerate(names)],
                            (F.col("cum___n") - F.col("__n") + 1).cast("bigint").alias(rank_col))
+    ranked = small_side(ranked, ranked.count())
     cond = reduce(lambda a, b: a & b,
                   [df[f"`{n}`"].eqNullSafe(ranked[f"__k{i}"]) for i, n in enumerate(names)])
     return df.join(ranked, cond, "left").drop(*[f"__k{i}" for i in range(len(names))])

@@ -39,7 +39,8 @@ def cost_reliability_test(cs: DataFrame, significance: float = 0.05) -> DataFram
     """One-sided two-proportion z-test of on-time shares above and up to the median cost.
 
     One row per region (level ``region``) and per region and warehouse (level ``route``). Medians are exact: shipments
-    are sorted by group and cost over the whole cluster, and the middle positions of each group are picked.
+    are counted by group and cost first, so many at one cost are one row; these rows are sorted over the whole cluster, and
+    those that hold the middle positions of each group are picked.
     """
     group = ["level", "Destination_Region", "place"]
     known = cs.where(col("Destination_Region").isNotNull() & col("Delivery_Accuracy_Flag").isNotNull())
@@ -47,16 +48,24 @@ def cost_reliability_test(cs: DataFrame, significance: float = 0.05) -> DataFram
     both = (known.select(F.lit("region").alias("level"), "Destination_Region", F.lit("").alias("place"), *measures)
             .unionAll(known.where(col("Warehouse_ID").isNotNull())
                       .select(F.lit("route"), "Destination_Region", "Warehouse_ID", *measures)))
-    placed = materialize(cumulative_sums(both, [(c, False) for c in [*group, "Shipment_Cost"]], [], "position"))
-    ends = placed.groupBy(*group).agg(F.min("position").alias("first"), F.max("position").alias("last"))
-    middle = F.col("position").between(F.floor((F.col("first") + F.col("last")) / 2), F.ceil((F.col("first") + F.col("last")) / 2))
+    by_cost = both.groupBy(*group, "Shipment_Cost").agg(rows().alias("shipments"), F.sum("on_time").alias("on_time"))
+    placed = materialize(cumulative_sums(by_cost, [(c, False) for c in [*group, "Shipment_Cost"]], ["shipments"])
+                         .withColumn("position", F.col("cum_shipments") - F.col("shipments") + 1))
+    ends = placed.groupBy(*group).agg(F.min("position").alias("first"), F.max("cum_shipments").alias("last"))
+    middle = ((F.col("position") <= F.ceil((F.col("first") + F.col("last")) / 2))
+              & (F.col("cum_shipments") >= F.floor((F.col("first") + F.col("last")) / 2)))
     medians = placed.join(ends, group).where(middle).groupBy(*group).agg(F.avg("Shipment_Cost").alias("median_cost"))
 
     costly = F.col("Shipment_Cost") > F.col("median_cost")
+
+    def total(name: str, of: Column) -> Column:
+        return F.sum(F.when(of, F.col(name)).otherwise(0))
+
     counts = placed.join(medians, group).groupBy(*group, "median_cost").agg(
-        count_where(costly).alias("costly_shipments"), count_where(~costly).alias("cheap_shipments"),
-        F.avg(F.when(costly, F.col("on_time"))).alias("costly_on_time_rate"),
-        F.avg(F.when(~costly, F.col("on_time"))).alias("cheap_on_time_rate"), F.avg("on_time").alias("share"))
+        total("shipments", costly).alias("costly_shipments"), total("shipments", ~costly).alias("cheap_shipments"),
+        F.try_divide(total("on_time", costly), total("shipments", costly)).alias("costly_on_time_rate"),
+        F.try_divide(total("on_time", ~costly), total("shipments", ~costly)).alias("cheap_on_time_rate"),
+        (F.sum("on_time") / F.sum("shipments")).alias("share"))
     error = F.sqrt(F.col("share") * (1 - F.col("share")) * (F.try_divide(F.lit(1.0), F.col("costly_shipments"))
                                                            + F.try_divide(F.lit(1.0), F.col("cheap_shipments"))))
     return (counts.withColumn("z", F.try_divide(F.col("costly_on_time_rate") - F.col("cheap_on_time_rate"), error))

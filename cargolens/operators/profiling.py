@@ -7,11 +7,13 @@ whiskers and outlier counts.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    BooleanType,
     DoubleType,
     LongType,
     StringType,
@@ -20,7 +22,7 @@ from pyspark.sql.types import (
 )
 
 from cargolens.functions.exprs import col
-from cargolens.functions.quantiles import exact_quantiles, long_values, small_side
+from cargolens.functions.quantiles import between, exact_quantiles, long_values, small_side
 
 
 def null_profile(df: DataFrame, table_name: str, stage: str) -> DataFrame:
@@ -72,41 +74,50 @@ BOX_FIELDS = [
 ]
 
 
-def box_statistics(df: DataFrame, columns, group_cols=(), factor: float = 1.5) -> DataFrame:
+def box_statistics(df: DataFrame, columns, group_cols=(), factor: float = 1.5, with_capped: bool = False) -> DataFrame:
     """Box-plot data per (group..., column_name) over non-null values.
 
     n, min, exact quartiles and median, whiskers (furthest values inside the
     fences q1 - factor*iqr, q3 + factor*iqr) and the count of values outside.
+    ``with_capped`` adds a column ``capped`` and a second row per column, for its values
+    capped at their fences. Capping keeps their order, so one search serves both.
     """
     spark = df.sparkSession
     group_cols = list(group_cols)
     qs = exact_quantiles(df, columns, [0.25, 0.5, 0.75], group_cols)
     key_fields = [df.schema[g] for g in group_cols] + [StructField("column_name", StringType())]
+    box_fields = ([StructField("capped", BooleanType())] if with_capped else []) + BOX_FIELDS
     fence_schema = StructType(key_fields + [
+        StructField("capped", BooleanType()), StructField("lo_c", DoubleType()), StructField("hi_c", DoubleType()),
         StructField("q1", DoubleType()), StructField("median", DoubleType()),
         StructField("q3", DoubleType()), StructField("lo_f", DoubleType()), StructField("hi_f", DoubleType())])
     rows = []
     for key, e in qs.items():
-        q1, q3 = e[0.25], e[0.75]
-        iqr = q3 - q1
-        rows.append((*key, q1, e[0.5], q3, q1 - factor * iqr, q3 + factor * iqr))
+        lo, hi = -math.inf, math.inf
+        for capped in (False, True) if with_capped else (False,):
+            q1, median, q3 = (between(min(max(below, lo), hi), min(max(above, lo), hi), part)
+                              for below, above, part in (e["around"][p] for p in (0.25, 0.5, 0.75)))
+            fences = q1 - factor * (q3 - q1), q3 + factor * (q3 - q1)
+            rows.append((*key, capped, lo, hi, q1, median, q3, *fences))
+            lo, hi = fences
     keys = group_cols + ["column_name"]
     if not rows:
-        out_schema = StructType(key_fields + BOX_FIELDS)
-        return spark.createDataFrame([], out_schema)
+        return spark.createDataFrame([], StructType(key_fields + box_fields))
     fences = small_side(spark.createDataFrame(rows, fence_schema), len(rows))
     values = long_values(df, columns, group_cols)
     cond = reduce(lambda a, b: a & b, [values[k].eqNullSafe(fences[k]) for k in keys])
     joined = values.join(fences, cond).select(
-        *[values[k] for k in keys], "x", "q1", "median", "q3", "lo_f", "hi_f")
-    return (joined.groupBy(*keys)
+        *[values[k] for k in keys], "capped", F.least(F.greatest("x", "lo_c"), "hi_c").alias("x"),
+        "q1", "median", "q3", "lo_f", "hi_f")
+    return (joined.groupBy(*keys, "capped")
             .agg(F.count("x").cast("bigint").alias("n"), F.min("x").alias("min"),
                  F.first("q1").alias("q1"), F.first("median").alias("median"), F.first("q3").alias("q3"),
                  F.max("x").alias("max"),
                  F.min(F.when(F.col("x") >= F.col("lo_f"), F.col("x"))).alias("lower_whisker"),
                  F.max(F.when(F.col("x") <= F.col("hi_f"), F.col("x"))).alias("upper_whisker"),
                  F.sum(F.when((F.col("x") < F.col("lo_f")) | (F.col("x") > F.col("hi_f")), 1)
-                       .otherwise(0)).cast("bigint").alias("outlier_count")))
+                       .otherwise(0)).cast("bigint").alias("outlier_count"))
+            .select(*keys, *[f.name for f in box_fields]))
 
 
 def describe_column(df: DataFrame, name: str) -> DataFrame:

@@ -166,27 +166,24 @@ def approx_iqr_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     ])
 
 
-def _stage_values(df, table_name, columns, stage):
-    return long_values(df, columns).select(F.lit(table_name).alias("table_name"),
-                                           F.col("column_name").alias("__column"), F.lit(stage).alias("stage"), "x")
+def _table_values(df, table_name, columns):
+    return long_values(df, columns).select(F.lit(table_name).alias("table_name"), F.col("column_name").alias("__column"), "x")
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot data of each capped column before and after capping.
 
-    The six (table, stage) inputs are stacked, so a single grouped exact-quantile
-    run serves all of them. Its passes read the capped columns from the stored tables.
+    The columns of the three tables are stacked, so a single grouped exact-quantile
+    run over the uncapped values serves all of them and both stages.
     """
     values = reduce(DataFrame.unionByName, [
-        _stage_values(shipments_before_capping(spark, data_dir), "shipments", SHIPMENT_CAPPED, "before"),
-        _stage_values(clean_shipments(spark, data_dir), "shipments", SHIPMENT_CAPPED, "after"),
-        _stage_values(stock_before_capping(spark, data_dir), "stock_levels", STOCK_CAPPED, "before"),
-        _stage_values(clean_stock_levels(spark, data_dir), "stock_levels", STOCK_CAPPED, "after"),
-        _stage_values(plants_before_capping(spark, data_dir), "plants", PLANT_CAPPED, "before"),
-        _stage_values(clean_plants(spark, data_dir), "plants", PLANT_CAPPED, "after"),
+        _table_values(shipments_before_capping(spark, data_dir), "shipments", SHIPMENT_CAPPED),
+        _table_values(stock_before_capping(spark, data_dir), "stock_levels", STOCK_CAPPED),
+        _table_values(plants_before_capping(spark, data_dir), "plants", PLANT_CAPPED),
     ])
-    box = P.box_statistics(values, ["x"], ["table_name", "__column", "stage"])
-    return box.select("table_name", F.col("__column").alias("column_name"), "stage",
+    box = P.box_statistics(values, ["x"], ["table_name", "__column"], with_capped=True)
+    return box.select("table_name", F.col("__column").alias("column_name"),
+                      F.when(F.col("capped"), "after").otherwise("before").alias("stage"),
                       "n", "min", "q1", "median", "q3", "max", "lower_whisker", "upper_whisker", "outlier_count")
 
 

@@ -76,3 +76,9 @@ def test_distribution_functions_against_table_values():
     assert chi_square_sf(9.488, 4) == pytest.approx(0.05, abs=1e-4)
     assert normal_cdf(1.959964) == pytest.approx(0.975, abs=1e-6)
     assert math.isclose(student_t_sf(0.0, 7), 0.5)
+
+
+def test_students_t_joins_the_normal_tail():
+    for t in (-2.0, 0.0, 1.5, 4.0):
+        assert student_t_sf(t, 1e12) == pytest.approx(1 - normal_cdf(t), rel=1e-6)
+        assert student_t_sf(t, 0.99e8) == pytest.approx(student_t_sf(t, 1.01e8), rel=1e-5)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from cargolens.operators import models
+from cargolens.operators.profiling import box_statistics
 from cargolens.plans import analysis_jobs, cleaning_jobs, delivery_jobs
 
 
@@ -42,6 +44,21 @@ def test_box_stats_after_capping(spark, data, clean):
             assert tuple(r)[3:] == pytest.approx(box(clean[r.table_name][r.column_name]))
 
 
+def test_boxes_of_values_before_and_after_capping(spark):
+    """Made-up groups; in the one of four values a capped value lies next to the lower quartile."""
+    draw = np.random.default_rng(6)
+    groups = {"few": [-1000.0, 5.0, 5.0, 5.0], "one": [3.0], "same": [2.0] * 9, "long tail": np.exp(2 * draw.normal(size=300)).tolist()}
+    rows = [(g, v) for g, vs in groups.items() for v in vs] + [("none", None), ("few", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(4)
+    got = {(r.g, r.capped): tuple(r)[3:] for r in box_statistics(df, ["v"], ["g"], with_capped=True).collect()}
+    assert set(got) == {(g, capped) for g in groups for capped in (False, True)}
+    for g, values in groups.items():
+        low, high = np.percentile(values, [25, 75])
+        reach = 1.5 * (high - low)
+        assert got[g, False] == pytest.approx(box(pd.Series(values)))
+        assert got[g, True] == pytest.approx(box(pd.Series(np.clip(values, low - reach, high + reach))))
+
+
 def test_grouped_box_stats(spark, data, clean):
     source = {"delivery_days_by_mode": ("shipments", "Delivery_Mode", "Delivery_Time_Days"),
               "stockout_by_category": ("stock_levels", "Category", "Stockout_Days")}

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cargolens.operators import models as M
+from cargolens.operators import neighbours
 from cargolens.operators import statistics as S
 
 
@@ -101,7 +102,9 @@ def test_chi_square_with_yates_on_2x2(spark):
     assert sum(r.observed for r in out) == 50
 
 
-def test_knn_is_exact_against_brute_force(spark):
+@pytest.mark.parametrize("most_cells", [65_536, 3])
+def test_knn_is_exact_against_brute_force(spark, monkeypatch, most_cells):
+    monkeypatch.setattr(neighbours, "_MOST_CELLS", most_cells)
     rng = np.random.default_rng(11)
     tr = rng.normal(size=(400, 3))
     te = rng.normal(size=(60, 3))
