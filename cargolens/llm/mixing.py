@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 from cargolens.llm.tables import ROW_KEY, row_key, written
 
 WORD = r"[^\x20\x09-\x0D]+"
+#: Two capitals or symbols in a row.
+SHOUTED = r"[A-Z!-/:-@\[-`{-~]{2}"
 #: A word that the next one repeats.
-REPEATED = r"(?<!\S)(\S++)(?=\s++\1(?!\S))"
+REPEATED = r"\s(\S++)(?=\s++\1(?!\S))"
 ROWS_PER_BUCKET = 5_000
 #: Quality weights count in steps of one twentieth, from one step to 1.
 QUALITY_STEPS = 20
@@ -36,11 +38,9 @@ def word_count(text: Column) -> Column:
 
 
 def text_measures(text: Column) -> list[Column]:
-    """Shares that tell junk from prose: symbols and capitals among the characters, repeated words among the words (all ASCII)."""
-    chars = F.greatest(F.length(text), F.lit(1))
-    shares = [F.length(F.regexp_replace(text, others, "")) / chars for others in (r"[^!-/:-@\[-`{-~]+", "[^A-Z]+")]
-    shares.append(F.regexp_count(text, F.lit(REPEATED)) / F.greatest(word_count(text), F.lit(1)))
-    return [F.coalesce(share, F.lit(0.0)) for share in shares]
+    """What tells junk from prose: pairs of ASCII capitals or symbols, and repeated words, both per word and 1 at most."""
+    words = F.greatest(word_count(text), F.lit(1))
+    return [F.coalesce(F.least(F.regexp_count(text, F.lit(p)) / words, F.lit(1.0)), F.lit(0.0)) for p in (SHOUTED, REPEATED)]
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> Column:
