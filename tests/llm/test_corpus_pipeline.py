@@ -57,5 +57,5 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus):
 
 def test_pipeline_over_empty_tables(spark, no_docs, tmp_path):
     no_docs.write.parquet(f"{tmp_path}/documents.parquet")
-    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([], "doc_id long, toxic int, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
