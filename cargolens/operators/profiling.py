@@ -23,6 +23,7 @@ from pyspark.sql.types import (
 
 from cargolens.functions.exprs import col
 from cargolens.functions.quantiles import between, exact_quantiles, long_values, small_side
+from cargolens.functions.repeats import counted_rows
 
 
 def null_profile(df: DataFrame, table_name: str, stage: str) -> DataFrame:
@@ -43,13 +44,8 @@ def null_profile(df: DataFrame, table_name: str, stage: str) -> DataFrame:
 
 
 def duplicate_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """total, distinct and duplicate row counts; nulls compare equal.
-
-    Grouping by every column partially aggregates repeats on the map side, so
-    even a table made mostly of one repeated row shuffles little.
-    """
-    counts = df.groupBy(*[col(c) for c in df.columns]).count()
-    return counts.agg(F.sum("count").cast("bigint").alias("total_rows"),
+    """total, distinct and duplicate row counts; nulls compare equal."""
+    return counted_rows(df).agg(F.sum("count").cast("bigint").alias("total_rows"),
                       F.count(F.lit(1)).cast("bigint").alias("distinct_rows")) \
         .select(F.lit(table_name).alias("table_name"),
                 F.coalesce("total_rows", F.lit(0)).cast("bigint").alias("total_rows"),
