@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from cargolens.functions import repeats
+from cargolens.functions import quantiles, repeats
+from cargolens.operators import models
 from cargolens.operators.statistics import ml_base
 from cargolens.plans import cleaning_jobs, delivery_jobs
 from cargolens.plans.workspace import workspace
@@ -42,3 +46,39 @@ def test_shipments_stay_in_place_when_they_meet_their_warehouse(spark, test_data
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_whole_columns_are_searched_side_by_side(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "SAMPLE", 1000)
+    monkeypatch.setattr(quantiles, "long_values", None)
+    rng = np.random.default_rng(5)
+    table = pd.DataFrame({"smooth": rng.normal(size=30_000), "few": rng.integers(0, 3, 30_000) * 1.0,
+                          "half": np.where(rng.random(30_000) < 0.5, 7.0, rng.random(30_000) * 20)})
+    found = quantiles.exact_quantiles(spark.createDataFrame(table), list(table), [0.0, 0.25, 0.5, 0.999])
+    for c in table:
+        assert [found[(c,)][p] for p in (0.0, 0.25, 0.5, 0.999)] == pytest.approx(table[c].quantile([0.0, 0.25, 0.5, 0.999]).tolist())
+
+
+def test_correlations_of_text_levels_need_no_columns(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(models, "feature_correlations",
+                        lambda features, names, found=models.feature_correlations: seen.append(names) or found(features, names))
+    rng = np.random.default_rng(6)
+    table = pd.DataFrame({"Carrier": rng.choice(["a", "b", "c"], 500), "Weight": rng.random(500)})
+    table["Shipment_Cost"] = table.Weight + (table.Carrier == "b") + rng.random(500)
+    days = [F.to_date(F.lit("2025-01-01")).alias(c) for c in models.DATE_COLUMNS]
+    base = spark.createDataFrame(table).select("*", *days)
+    got = models.base_correlations(base, {"Weight": 0.5, "Shipment_Cost": 1.0}, {"Carrier": ["b", "c"]})
+    wide = pd.DataFrame({"Carrier_b": table.Carrier == "b", "Carrier_c": table.Carrier == "c", "Weight": table.Weight}).astype(float)
+    assert dict(got) == pytest.approx(wide.corrwith(table.Shipment_Cost).to_dict())
+    assert [name for name, _ in got] == list(wide) and seen == [["Weight"]]
+
+
+def test_equal_test_rows_are_searched_once(spark, monkeypatch):
+    searched = []
+    monkeypatch.setattr(models, "knn_neighbours", lambda train, queries, *rest, found=models.knn_neighbours:
+                        searched.append(queries.count()) or found(train, queries, *rest))
+    train = spark.range(100).selectExpr("double(id) as x", "double(id * 2) as y")
+    test = spark.range(60).selectExpr("double(id % 3 + 10) as x", "double(id) as y")
+    got = models.knn_regression_report(train, test, ["x"], "y", 3).collect()
+    assert searched == [3] and sorted((r.actual, r.predicted) for r in got) == [(float(i), 2.0 * (i % 3 + 10)) for i in range(60)]
