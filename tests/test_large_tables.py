@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cargolens.functions import quantiles, repeats
-from cargolens.operators import models
+from cargolens.operators import late_risk, models
 from cargolens.operators.statistics import ml_base
 from cargolens.plans import cleaning_jobs, delivery_jobs
 from cargolens.plans.workspace import workspace
@@ -82,3 +82,10 @@ def test_equal_test_rows_are_searched_once(spark, monkeypatch):
     test = spark.range(60).selectExpr("double(id % 3 + 10) as x", "double(id) as y")
     got = models.knn_regression_report(train, test, ["x"], "y", 3).collect()
     assert searched == [3] and sorted((r.actual, r.predicted) for r in got) == [(float(i), 2.0 * (i % 3 + 10)) for i in range(60)]
+
+
+def test_training_rows_come_in_bounded_parts(spark, monkeypatch):
+    monkeypatch.setattr(late_risk, "ROWS_PER_PART", 100)
+    table = spark.range(1000).coalesce(1)
+    parts = late_risk.in_parts(table)
+    assert parts.rdd.getNumPartitions() == 10 and parts.exceptAll(table).count() == 0 and parts.count() == 1000
