@@ -226,3 +226,18 @@ def test_knn_with_many_features_matches_brute_force(spark):
         assert whole[q].tolist() == yv[np.lexsort((yv, dist))[:5]].tolist()
     none = M.search_all(train.limit(0), queries, names, "y", ["__qid"]).toPandas()
     assert len(none) == len(te) and none.__vals.map(len).sum() == 0
+
+
+def test_search_leaves_out_groups_that_are_too_far_away():
+    """Rows of the far group would win by their false lengths if they were looked at."""
+    rng = np.random.default_rng(4)
+    x = np.hstack([np.repeat([0.0, 50.0], 3000)[:, None], rng.normal(size=(6000, 3))])
+    order, groups = neighbours._group_rows(x)
+    x, values = x[order], np.arange(6000.0)
+    lengths = (x[:, 1:] ** 2).sum(axis=1)
+    lengths[x[:, 0] == 50.0] = -1e9
+    queries = x[:100] + [0.0, 0.1, 0.1, 0.1]
+    *_, grouped_k = neighbours._numpy_kernels()
+    found = grouped_k(queries, x, (x * x).sum(axis=1), values, (*groups, x[:, 1:], lengths), 5)
+    wanted = ((queries[:, None] - x[None]) ** 2).sum(axis=2).argsort(axis=1)[:, :5]
+    assert found.tolist() == wanted.tolist()
