@@ -7,6 +7,7 @@ from functools import reduce
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,8 @@ from cargolens.functions.ranking import cumulative_sums
 from cargolens.functions.stats import normal_upper_tail, pearson, varies
 from cargolens.operators.statistics import table_moments
 
+SHARES = "factor string, share double, alone_r2 double, r2 double"
+
 
 def _running_counts(values: DataFrame, groups: list[str], value: str) -> DataFrame:
     """Rows of each distinct value (``equal``) and rows up to it (``upto``) within its group.
@@ -84,25 +87,47 @@ def _explained(correlation: np.ndarray, factors: tuple[int, ...]) -> float:
     return float(with_target @ np.linalg.pinv(correlation[np.ix_(factors, factors)], rcond=1e-9, hermitian=True) @ with_target)
 
 
+def _correlation_matrix(complete: DataFrame, columns: list) -> np.ndarray | None:
+    """Correlations of columns without nulls, 0 with a constant one; None if the last column is constant.
+
+    Means come first. Each task then adds up the products of the distances from them with numpy.
+    """
+    found = complete.agg(*[F.struct(F.avg(c).alias("mean"), varies(F.col(c)).alias("varies")) for c in columns]).first()
+    if not found[-1]["varies"]:
+        return None
+    means, n = np.array([f["mean"] for f in found]), len(columns)
+
+    def products(batches):
+        total = np.zeros((n, n))
+        for pdf in batches:
+            apart = pdf.to_numpy(dtype=float) - means
+            total += apart.T @ apart
+        yield pd.DataFrame({"cell": np.arange(n * n), "total": total.ravel()})
+
+    sums = complete.mapInPandas(products, "cell long, total double").groupBy("cell").agg(F.sum("total").alias("total")).collect()
+    matrix = np.array([total for _, total in sorted(sums)]).reshape(n, n)
+    changing = np.array([f["varies"] for f in found]) & (matrix.diagonal() > 0)
+    spread = np.where(changing, np.sqrt(matrix.diagonal()), np.inf)
+    correlation = matrix / np.outer(spread, spread)
+    np.fill_diagonal(correlation, 1.0)
+    return correlation
+
+
 def factor_shares(spark: SparkSession, features: DataFrame, factors: dict[str, str], target: str) -> DataFrame:
     """What each factor adds to the R-squared of the linear model of ``target``, averaged over all orders of joining it.
 
     ``factors`` maps columns to names. The shares (Shapley values) add up to the model's R-squared, also
-    when factors overlap. All models follow from one matrix of correlations, so the data are read once.
+    when factors overlap. All models follow from one matrix of correlations, so the data are read twice in all.
     """
     columns = [*factors, target]
     complete = features.dropna(subset=columns).select(*[F.col(c).cast("double").alias(c) for c in columns])
-    pairs = [(i, j) for i in range(len(columns)) for j in range(i)]
-    row = complete.agg(*[pearson(F.col(columns[i]), F.col(columns[j])).alias(f"r{i}_{j}") for i, j in pairs],
-                       varies(F.col(target)).alias("varies")).first()
-    correlation = np.eye(len(columns))
-    for i, j in pairs:
-        correlation[i, j] = correlation[j, i] = row[f"r{i}_{j}"] or 0.0
+    correlation = _correlation_matrix(complete, columns)
+    if correlation is None:
+        return spark.createDataFrame([(name, None, None, None) for name in factors.values()], SHARES)
     k, rows = len(factors), []
     for at, name in enumerate(factors.values()):
         others = [i for i in range(k) if i != at]
         share = sum((_explained(correlation, (*some, at)) - (_explained(correlation, some) if some else 0.0))
                     / (k * math.comb(k - 1, size)) for size in range(k) for some in combinations(others, size))
-        rows.append((name, share, _explained(correlation, (at,)), _explained(correlation, tuple(range(k))))
-                    if row["varies"] else (name, None, None, None))
-    return spark.createDataFrame(rows, "factor string, share double, alone_r2 double, r2 double")
+        rows.append((name, share, _explained(correlation, (at,)), _explained(correlation, tuple(range(k)))))
+    return spark.createDataFrame(rows, SHARES)

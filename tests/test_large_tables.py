@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cargolens.functions import quantiles, repeats
-from cargolens.operators import late_risk, models
+from cargolens.operators import late_risk, models, relations
 from cargolens.operators.statistics import ml_base
 from cargolens.plans import cleaning_jobs, delivery_jobs
 from cargolens.plans.workspace import workspace
@@ -89,3 +89,14 @@ def test_training_rows_come_in_bounded_parts(spark, monkeypatch):
     table = spark.range(1000).coalesce(1)
     parts = late_risk.in_parts(table)
     assert parts.rdd.getNumPartitions() == 10 and parts.exceptAll(table).count() == 0 and parts.count() == 1000
+
+
+def test_factor_shares_need_no_aggregate_per_pair_of_columns(spark, monkeypatch):
+    monkeypatch.setattr(relations, "pearson", None)
+    x = np.random.default_rng(4).normal(1000, 1, (500, 3))
+    y = x @ [1.0, 2.0, 0.5] + np.random.default_rng(5).normal(0, 1, 500)
+    found = relations.factor_shares(spark, spark.createDataFrame(pd.DataFrame({"a": x[:, 0], "b": x[:, 1], "c": x[:, 2], "y": y})),
+                                    {"a": "A", "b": "B", "c": "C"}, "y").collect()
+    rest = y - np.c_[np.ones(500), x] @ np.linalg.lstsq(np.c_[np.ones(500), x], y, rcond=None)[0]
+    assert [r.r2 for r in found] == pytest.approx([1 - rest.var() / y.var()] * 3)
+    assert [r.alone_r2 for r in found] == pytest.approx([np.corrcoef(c, y)[0, 1] ** 2 for c in x.T])
