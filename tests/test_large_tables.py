@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cargolens.functions import quantiles, repeats
 from cargolens.operators import late_risk, models, relations
-from cargolens.operators.statistics import ml_base
+from cargolens.operators.statistics import gaussian_density, ml_base
 from cargolens.plans import cleaning_jobs, delivery_jobs
 from cargolens.plans.workspace import workspace
 
@@ -100,3 +100,13 @@ def test_factor_shares_need_no_aggregate_per_pair_of_columns(spark, monkeypatch)
     rest = y - np.c_[np.ones(500), x] @ np.linalg.lstsq(np.c_[np.ones(500), x], y, rcond=None)[0]
     assert [r.r2 for r in found] == pytest.approx([1 - rest.var() / y.var()] * 3)
     assert [r.alone_r2 for r in found] == pytest.approx([np.corrcoef(c, y)[0, 1] ** 2 for c in x.T])
+
+
+def test_density_counts_every_copy_of_a_value(spark):
+    values = np.repeat([1.0, 2.0, 4.0], [600_000, 1, 2])
+    found = gaussian_density(spark.range(len(values)).select(
+        F.when(F.col("id") < 600_000, 1.0).when(F.col("id") == 600_000, 2.0).otherwise(4.0).alias("x")).coalesce(1), "x", "all").toPandas()
+    h = values.std(ddof=1) * len(values) ** -0.2
+    grid = np.linspace(1 - 3 * h, 4 + 3 * h, 200)
+    expected = sum(n * np.exp(-0.5 * ((grid - v) / h) ** 2) for v, n in ((1, 600_000), (2, 1), (4, 2))) / (len(values) * h * np.sqrt(2 * np.pi))
+    assert found.sort_values("point")["density"].to_numpy() == pytest.approx(expected)
