@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cargolens.functions import quantiles, repeats
+from cargolens.functions.encoding import feature_matrix
 from cargolens.operators import late_risk, models, relations
 from cargolens.operators.statistics import gaussian_density, ml_base
 from cargolens.plans import cleaning_jobs, delivery_jobs
@@ -110,3 +111,24 @@ def test_density_counts_every_copy_of_a_value(spark):
     grid = np.linspace(1 - 3 * h, 4 + 3 * h, 200)
     expected = sum(n * np.exp(-0.5 * ((grid - v) / h) ** 2) for v, n in ((1, 600_000), (2, 1), (4, 2))) / (len(values) * h * np.sqrt(2 * np.pi))
     assert found.sort_values("point")["density"].to_numpy() == pytest.approx(expected)
+
+
+def test_text_features_of_the_on_time_models_are_made_inside_the_tasks(spark):
+    rng = np.random.default_rng(8)
+    table = pd.DataFrame({"Carrier": rng.choice(["a", "b", "c", None], 300, p=[0.2, 0.6, 0.1, 0.1]), "Weight": rng.normal(size=300),
+                          "Delivery_Accuracy_Flag": rng.integers(0, 2, 300)})
+    days = [F.to_date(F.lit(d)).alias(c) for c, d in zip(models.DATE_COLUMNS, ("2025-01-01", "2025-01-03"))]
+    base = spark.createDataFrame(table, "Carrier string, Weight double, Delivery_Accuracy_Flag int").select("*", *days)
+    train, test, feats, names = models.classification_frames(base)
+    assert set(train.columns) == {"Carrier", "Weight", "Delivery_Time_Days", "label"}
+    assert names == ["Carrier_b", "Carrier_c", "Weight", "Delivery_Time_Days"]
+    known, asked = train.toPandas(), test.toPandas()
+    x, q = feature_matrix(feats)(known), feature_matrix(feats)(asked)
+    assert x.mean(axis=0) == pytest.approx([0.0] * 4, abs=1e-9) and x.std(axis=0) == pytest.approx([1.0, 1.0, 1.0, 0.0])
+    nearest = ((q[:, None] - x[None]) ** 2).sum(axis=2).argsort(axis=1)[:, :5]
+    votes = known.label.to_numpy()[nearest].mean(axis=1)
+    found = models.knn_classifier_predictions(train, test, feats, 5).toPandas()
+    assert sorted(zip(found.label, found.probability.round(9))) == sorted(zip(asked.label, votes.round(9)))
+    wide = [spark.createDataFrame(pd.DataFrame(m, columns=list("wxyz")).assign(label=t.label)) for m, t in ((x, known), (q, asked))]
+    assert (sorted(r.probability for r in models.logistic_predictions(train, test, feats).collect())
+            == pytest.approx(sorted(r.probability for r in models.logistic_predictions(*wide, list("wxyz")).collect()), abs=1e-5))
